@@ -130,3 +130,76 @@ FROM (
 ) a
 LEFT JOIN taxi_zones z ON z.LocationID = a.pu_location_id
 """
+
+
+def _pct(num: str, den: str) -> str:
+    """100 * num / den rounded half-up to 2 decimals, for non-negative integers."""
+    return (f"CASE WHEN ({den}) = 0 THEN NULL "
+            f"ELSE ((20000 * ({num}) + ({den})) // (2 * ({den}))) / 100.0 END")
+
+
+# The raw table with the raw layer's types.
+_RAW_TYPED_SQL = """
+SELECT CAST(VendorID AS BIGINT) AS VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,
+       CAST(passenger_count AS BIGINT) AS passenger_count, trip_distance,
+       CAST(RatecodeID AS BIGINT) AS RatecodeID, store_and_fwd_flag,
+       CAST(PULocationID AS BIGINT) AS PULocationID, CAST(DOLocationID AS BIGINT) AS DOLocationID,
+       CAST(payment_type AS BIGINT) AS payment_type,
+       CAST(fare_amount AS DECIMAL(12,2)) AS fare_amount, CAST(extra AS DECIMAL(12,2)) AS extra,
+       CAST(mta_tax AS DECIMAL(12,2)) AS mta_tax, CAST(tip_amount AS DECIMAL(12,2)) AS tip_amount,
+       CAST(tolls_amount AS DECIMAL(12,2)) AS tolls_amount,
+       CAST(improvement_surcharge AS DECIMAL(12,2)) AS improvement_surcharge,
+       CAST(total_amount AS DECIMAL(12,2)) AS total_amount,
+       CAST(congestion_surcharge AS DECIMAL(12,2)) AS congestion_surcharge,
+       CAST(Airport_fee AS DECIMAL(12,2)) AS Airport_fee,
+       CAST(cbd_congestion_fee AS DECIMAL(12,2)) AS cbd_congestion_fee,
+       source_file, loaded_at
+FROM taxi_trips
+"""
+
+# Rule name -> predicate for "row fails the rule" (NULL inputs fail, except rate code).
+_STAGING_FAILURES = [
+    ("fare_not_positive", "NOT coalesce(fare_amount > 0, false)"),
+    ("total_not_positive", "NOT coalesce(total_amount > 0, false)"),
+    ("tip_negative", "NOT coalesce(tip_amount >= 0, false)"),
+    ("distance_out_of_range", "NOT coalesce(trip_distance > 0 AND trip_distance < 100, false)"),
+    ("not_chronological", "NOT coalesce(tpep_pickup_datetime < tpep_dropoff_datetime, false)"),
+    ("over_300_minutes",
+     "NOT coalesce(date_diff('minute', tpep_pickup_datetime, tpep_dropoff_datetime) <= 300, false)"),
+    ("bad_rate_code", "NOT (RatecodeID IS NULL OR RatecodeID BETWEEN 1 AND 6 OR RatecodeID = 99)"),
+    ("pu_zone_null", "PULocationID IS NULL"),
+    ("do_zone_null", "DOLocationID IS NULL"),
+    ("outside_period", "NOT coalesce(tpep_pickup_datetime >= TIMESTAMP '2024-01-01 00:00:00' "
+                       "AND tpep_pickup_datetime < TIMESTAMP '2026-01-01 00:00:00', false)"),
+]
+
+REJECTED_TRIPS_QUARANTINE_SQL = f"""
+SELECT * FROM (
+    SELECT r.*, list_filter([{', '.join(f"CASE WHEN {p} THEN '{n}' END" for n, p in _STAGING_FAILURES)}],
+                            lambda x: x IS NOT NULL) AS reasons
+    FROM ({_RAW_TYPED_SQL}) r
+) WHERE len(reasons) > 0
+"""
+
+REJECTION_REASONS_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS rule, count(*) FILTER (WHERE {p}) AS failed_rows, "
+    f"{_pct(f'count(*) FILTER (WHERE {p})', 'count(*)')} AS share_pct FROM taxi_trips"
+    for n, p in _STAGING_FAILURES)
+
+STAGING_ACCEPTED_VALUES_SQL = f"""
+WITH s AS ({STAGING_TRIPS_SQL})
+SELECT 'payment_type' AS column_name, payment_type AS value, count(*) AS row_count FROM s
+WHERE payment_type IS NOT NULL AND payment_type NOT IN (0, 1, 2, 3, 4, 5, 6) GROUP BY 2
+UNION ALL
+SELECT 'rate_code_id', rate_code_id, count(*) FROM s
+WHERE rate_code_id IS NOT NULL AND rate_code_id NOT IN (1, 2, 3, 4, 5, 6, 99) GROUP BY 2
+UNION ALL
+SELECT 'vendor_id', vendor_id, count(*) FROM s
+WHERE vendor_id IS NOT NULL AND vendor_id NOT IN (1, 2, 6, 7) GROUP BY 2
+"""
+
+ORPHAN_PICKUP_ZONES_SQL = f"""
+SELECT pu_location_id, total_trips FROM ({ZONE_ANALYSIS_SQL}) z
+WHERE pu_location_id IS NOT NULL
+  AND pu_location_id NOT IN (SELECT LocationID FROM taxi_zones WHERE LocationID IS NOT NULL)
+"""
