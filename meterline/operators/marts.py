@@ -20,24 +20,33 @@ MINUTES_DECIMAL = "decimal(12,2)"
 ZONE_NAME_COLUMNS = ["Borough", "Zone", "service_zone"]
 
 
-def daily_summary(trips: DataFrame) -> DataFrame:
-    """Per pickup date: trips, mean distance, exact revenue, mean revenue and tip."""
-    agg = (trips.groupBy(F.to_date("pickup_datetime").alias("trip_date"))
-           .agg(F.count(F.lit(1)).alias("trip_count"),
-                F.sum(exact("trip_distance")).alias("__dist"),
-                F.sum("total_amount").alias("total_revenue"),
-                F.sum("tip_amount").alias("__tip")))
+def daily_sums(trips: DataFrame) -> DataFrame:
+    """Per pickup date: the additive state of the daily mart (count and exact sums)."""
+    return (trips.groupBy(F.to_date("pickup_datetime").alias("trip_date"))
+            .agg(F.count(F.lit(1)).alias("trip_count"),
+                 F.sum(exact("trip_distance")).alias("sum_distance"),
+                 F.sum("total_amount").alias("sum_revenue"),
+                 F.sum("tip_amount").alias("sum_tip")))
+
+
+def daily_from_sums(sums: DataFrame) -> DataFrame:
+    """The daily mart's columns from its additive state."""
     n = F.col("trip_count").cast("decimal(20,0)")
-    return agg.select(
+    return sums.select(
         "trip_date",
         F.col("trip_count").cast("bigint").alias("trip_count"),
-        ratio(F.col("__dist"), n, 2).alias("avg_distance"),
-        F.col("total_revenue").cast("decimal(22,2)").alias("total_revenue"),
-        ratio(F.col("total_revenue"), n, 2).alias("avg_revenue_per_trip"),
-        ratio(F.col("__tip"), n, 2).alias("avg_tip"),
+        ratio(F.col("sum_distance"), n, 2).alias("avg_distance"),
+        F.col("sum_revenue").cast("decimal(22,2)").alias("total_revenue"),
+        ratio(F.col("sum_revenue"), n, 2).alias("avg_revenue_per_trip"),
+        ratio(F.col("sum_tip"), n, 2).alias("avg_tip"),
     )
 
 
+def daily_summary(trips: DataFrame) -> DataFrame:
+    """Per pickup date: trips, mean distance, exact revenue, mean revenue and tip."""
+    return daily_from_sums(daily_sums(trips))
+
+
 def hourly_patterns(trips: DataFrame) -> DataFrame:
     """Per pickup hour: trips, mean distance, mean revenue (whole) and pooled speed.
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from meterline.jobs import monitoring, profile, reports, trips
+from meterline.jobs import landing, monitoring, profile, reports, trips
 from meterline.jobs.sql_catalog import reference_sql
 from tests.oracle import assert_same_rows, duckdb_over
 
-JOB_MODULES = (trips, reports, profile, monitoring)
+JOB_MODULES = (trips, reports, profile, monitoring, landing)
 SQL = reference_sql()
 
 
