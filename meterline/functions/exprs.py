@@ -64,6 +64,51 @@ def ratio(num: Column, den: Column, scale: int | None = None) -> Column:
     return q.cast("double")
 
 
+def idiv(a: Column, b: Column) -> Column:
+    """Integer division of longs, truncating toward zero (SQL ``div``)."""
+    return F.call_function("div", a, b)
+
+
+def div_half_up(num: Column, den: Column) -> Column:
+    """``num / den`` for longs, rounded half away from zero to a long; NULL when den is 0.
+
+    Pure long arithmetic, so it stays in generated code with no decimal objects.
+    """
+    q = idiv(F.abs(num) * F.lit(2) + F.abs(den), F.abs(den) * F.lit(2))
+    negative = (num < 0) != (den < 0)
+    return F.when(den != 0, F.when(negative & (num != 0), -q).otherwise(q))
+
+
+def _nearest_long(x: Column) -> Column:
+    # The scaled values sit within far less than 0.5 of an integer, so floor(x + 0.5)
+    # is that integer; unlike round() on doubles it needs no decimal objects.
+    return F.floor(x + F.lit(0.5)).cast("long")
+
+
+def cents(c: str | Column) -> Column:
+    """An amount with at most 2 decimals as whole cents (exact for a decimal(p,2) input)."""
+    return _nearest_long(col_of(c).cast("double") * F.lit(100.0))
+
+
+# Distances are carried in millionths of a mile: exact for up to 6 decimals.
+MICRO = 1_000_000
+
+
+def micro_units(c: str | Column) -> Column:
+    """A distance in whole millionths of a mile."""
+    return _nearest_long(col_of(c).cast("double") * F.lit(float(MICRO)))
+
+
+def long_ratio(num: Column, den: Column, scale: int | None = None) -> Column:
+    """Per-group ratio of two long sums on exact decimals, rounded half-up (a double)."""
+    return ratio(num.cast("decimal(20,0)"), den.cast("decimal(20,0)"), scale)
+
+
+def cents_to_decimal(c: Column, precision: int = 22) -> Column:
+    """Whole cents back to an exact decimal amount."""
+    return (c.cast("decimal(20,0)") / F.lit(100)).cast(f"decimal({precision},2)")
+
+
 def _as_decimal(c: Column) -> Column:
     return c.cast("decimal(20,0)")
 

@@ -13,8 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline.jobs.trips import enriched
-from meterline.operators import marts, monitoring
-from meterline.sources.tables import read_table, read_zones
+from meterline.operators import monitoring
+from meterline.sources.tables import read_table
 
 # Default reporting instant of the monitoring jobs (wall clock, no zone).
 REPORT_AS_OF = dt.datetime(2025, 12, 20, 12, 0, 0)
@@ -65,12 +65,5 @@ def load_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_freshness(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
     """Freshness of the raw load and row counts of every layer built from it."""
-    raw = read_table(spark, tables_dir, "taxi_trips")
-    trips = enriched(spark, tables_dir)
-    layers = {
-        "staging_metric_rows": trips,
-        "final_daily_rows": marts.daily_summary(trips),
-        "final_zone_rows": marts.zone_analysis(trips, read_zones(spark, tables_dir)),
-        "final_hourly_rows": marts.hourly_patterns(trips),
-    }
-    return monitoring.load_freshness(raw, layers, as_of)
+    return monitoring.freshness_report(read_table(spark, tables_dir, "taxi_trips"),
+                                       enriched(spark, tables_dir), as_of)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.exprs import DISTANCE_DECIMAL, boundary_diff, bucketize, exact
+from meterline.functions.exprs import boundary_diff, bucketize, cents, div_half_up, micro_units
 
 # Distance buckets (miles, upper edge exclusive) and their labels.
 DISTANCE_EDGES = [2, 10]
@@ -20,31 +20,33 @@ DISTANCE_LABELS = ["courte", "moyenne", "longue"]
 DAY_PERIOD_EDGES = [6, 12, 18]
 DAY_PERIOD_LABELS = ["nuit", "matin", "apres-midi", "soir"]
 
-# Planned categories: distance bands (upper edge inclusive) ...
+# Planned distance bands (miles, upper edge inclusive) and their labels.
 BRIEF_DISTANCE_EDGES = [1, 5, 10]
 BRIEF_DISTANCE_LABELS = ["Short", "Medium", "Long", "Very Long"]
 
-MINUTES_DECIMAL = "decimal(12,2)"
 
+def duration_hundredths(pickup: str | Column, dropoff: str | Column) -> Column:
+    """Second boundaries between pickup and dropoff / 60, in hundredths of a minute, half-up."""
+    secs = boundary_diff("SECOND", pickup, dropoff)
+    return div_half_up(secs * F.lit(100), F.lit(60))
 
-def duration_minutes(pickup: str | Column, dropoff: str | Column) -> Column:
-    """Second boundaries between pickup and dropoff / 60, rounded half-up to 2 decimals."""
-    secs = boundary_diff("SECOND", pickup, dropoff).cast("decimal(20,0)")
-    return F.round(secs / F.lit(60), 2).cast(MINUTES_DECIMAL)
 
+def speed_hundredths(distance: str | Column, minutes_h: Column) -> Column:
+    """Distance * 60 / (rounded) minutes in hundredths of a mph, half-up; NULL when minutes is 0.
 
-def speed_mph(distance: str | Column, minutes_dec: Column) -> Column:
-    """Distance * 60 / minutes rounded to 2 decimals; NULL when minutes is 0."""
-    dist = exact(distance, DISTANCE_DECIMAL)
-    return F.round(F.try_divide(dist * F.lit(60), minutes_dec), 2)
+    With distance in millionths of a mile ``u`` and minutes in hundredths ``m``,
+    speed * 100 = 6u / 10m exactly.
+    """
+    return div_half_up(micro_units(distance) * F.lit(6), minutes_h * F.lit(10))
 
 
-def tip_percentage(payment_type: str | Column, tip: str | Column, fare: str | Column) -> Column:
-    """100 * tip / fare rounded to 2 decimals for card payments (type 1), else NULL."""
-    pt = F.col(payment_type) if isinstance(payment_type, str) else payment_type
-    t = F.col(tip) if isinstance(tip, str) else tip
-    f = F.col(fare) if isinstance(fare, str) else fare
-    return F.when(pt == 1, F.round(F.try_divide(t * F.lit(100), f), 2))
+def tip_hundredths(tip: str | Column, fare: str | Column) -> Column:
+    """100 * tip / fare in hundredths of a percent, half-up; NULL when fare is 0."""
+    return div_half_up(cents(tip) * F.lit(10000), cents(fare))
+
+
+def hundredths_to_double(c: Column) -> Column:
+    return c.cast("double") / F.lit(100.0)
 
 
 def distance_category(distance: str | Column) -> Column:
@@ -66,15 +68,19 @@ def time_parts(ts: str | Column) -> dict[str, Column]:
 
 
 def int_trip_metrics(stg: DataFrame) -> DataFrame:
-    """Every staging column plus the trip metrics, as published (doubles)."""
-    minutes = duration_minutes("pickup_datetime", "dropoff_datetime")
-    with_minutes = stg.withColumn("__minutes", minutes)
+    """Every staging column plus the trip metrics, as published (doubles).
+
+    Exact arithmetic runs on longs (hundredths of a minute, millionths of a
+    mile, cents) so the whole projection stays in generated code.
+    """
+    with_minutes = stg.withColumn("__min_h", duration_hundredths("pickup_datetime", "dropoff_datetime"))
     parts = time_parts("pickup_datetime")
+    card = F.col("payment_type") == 1
     return with_minutes.select(
         *[F.col(c) for c in stg.columns],
-        F.col("__minutes").cast("double").alias("trip_duration_minutes"),
-        speed_mph("trip_distance", F.col("__minutes")).cast("double").alias("avg_speed_mph"),
-        tip_percentage("payment_type", "tip_amount", "fare_amount").cast("double").alias("tip_percentage"),
+        hundredths_to_double(F.col("__min_h")).alias("trip_duration_minutes"),
+        hundredths_to_double(speed_hundredths("trip_distance", F.col("__min_h"))).alias("avg_speed_mph"),
+        F.when(card, hundredths_to_double(tip_hundredths("tip_amount", "fare_amount"))).alias("tip_percentage"),
         parts["pickup_hour"].alias("pickup_hour"),
         parts["pickup_day"].alias("pickup_day"),
         parts["pickup_month"].alias("pickup_month"),

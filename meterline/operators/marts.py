@@ -12,33 +12,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.exprs import DISTANCE_DECIMAL, exact, ratio
+from meterline.functions.exprs import MICRO, cents, cents_to_decimal, long_ratio, micro_units
 from meterline.functions.joins import DEFAULT_MAX_BROADCAST_ROWS, dimension_join
 
-MINUTES_DECIMAL = "decimal(12,2)"
-
 ZONE_NAME_COLUMNS = ["Borough", "Zone", "service_zone"]
 
 
+# Sums are taken over longs (millionths of a mile, cents, hundredths of a
+# minute): exact, cheap, and far from overflow for any realistic group (a
+# group would need about 9e12 miles of trips); under ANSI mode an overflow
+# would fail the job rather than return a wrong total. Each group's ratios are
+# then computed once on exact decimals and rounded half-up.
+
 def daily_sums(trips: DataFrame) -> DataFrame:
     """Per pickup date: the additive state of the daily mart (count and exact sums)."""
     return (trips.groupBy(F.to_date("pickup_datetime").alias("trip_date"))
             .agg(F.count(F.lit(1)).alias("trip_count"),
-                 F.sum(exact("trip_distance")).alias("sum_distance"),
-                 F.sum("total_amount").alias("sum_revenue"),
-                 F.sum("tip_amount").alias("sum_tip")))
+                 F.sum(micro_units("trip_distance")).alias("sum_distance_u"),
+                 F.sum(cents("total_amount")).alias("sum_revenue_c"),
+                 F.sum(cents("tip_amount")).alias("sum_tip_c")))
 
 
 def daily_from_sums(sums: DataFrame) -> DataFrame:
     """The daily mart's columns from its additive state."""
-    n = F.col("trip_count").cast("decimal(20,0)")
+    n = F.col("trip_count")
     return sums.select(
         "trip_date",
-        F.col("trip_count").cast("bigint").alias("trip_count"),
-        ratio(F.col("sum_distance"), n, 2).alias("avg_distance"),
-        F.col("sum_revenue").cast("decimal(22,2)").alias("total_revenue"),
-        ratio(F.col("sum_revenue"), n, 2).alias("avg_revenue_per_trip"),
-        ratio(F.col("sum_tip"), n, 2).alias("avg_tip"),
+        n.cast("bigint").alias("trip_count"),
+        long_ratio(F.col("sum_distance_u"), n * F.lit(MICRO), 2).alias("avg_distance"),
+        cents_to_decimal(F.col("sum_revenue_c")).alias("total_revenue"),
+        long_ratio(F.col("sum_revenue_c"), n * F.lit(100), 2).alias("avg_revenue_per_trip"),
+        long_ratio(F.col("sum_tip_c"), n * F.lit(100), 2).alias("avg_tip"),
     )
 
 
@@ -54,16 +58,17 @@ def hourly_patterns(trips: DataFrame) -> DataFrame:
     """
     agg = (trips.groupBy("pickup_hour")
            .agg(F.count(F.lit(1)).alias("trip_count"),
-                F.sum(exact("trip_distance")).alias("__dist"),
-                F.sum("total_amount").alias("__rev"),
-                F.sum(F.col("trip_duration_minutes").cast(MINUTES_DECIMAL)).alias("__min")))
-    n = F.col("trip_count").cast("decimal(20,0)")
+                F.sum(micro_units("trip_distance")).alias("__dist_u"),
+                F.sum(cents("total_amount")).alias("__rev_c"),
+                F.sum(cents("trip_duration_minutes")).alias("__min_h")))
+    n = F.col("trip_count")
     return agg.select(
         F.col("pickup_hour").cast("int").alias("pickup_hour"),
-        F.col("trip_count").cast("bigint").alias("trip_count"),
-        ratio(F.col("__dist"), n, 2).alias("avg_distance"),
-        ratio(F.col("__rev"), n, 0).alias("avg_revenue"),
-        ratio(F.col("__dist") * F.lit(60), F.col("__min"), 2).alias("avg_speed"),
+        n.cast("bigint").alias("trip_count"),
+        long_ratio(F.col("__dist_u"), n * F.lit(MICRO), 2).alias("avg_distance"),
+        long_ratio(F.col("__rev_c"), n * F.lit(100), 0).alias("avg_revenue"),
+        # speed = (u / 1e6) * 60 / (h / 100) = 6u / 1e3h
+        long_ratio(F.col("__dist_u") * F.lit(6), F.col("__min_h") * F.lit(1000), 2).alias("avg_speed"),
     )
 
 
@@ -71,8 +76,8 @@ def zone_totals(trips: DataFrame) -> DataFrame:
     """Per pickup zone id: trips, exact distance and revenue sums."""
     return (trips.groupBy("pu_location_id")
             .agg(F.count(F.lit(1)).alias("total_trips"),
-                 F.sum(exact("trip_distance", DISTANCE_DECIMAL)).alias("__dist"),
-                 F.sum("total_amount").alias("__rev")))
+                 F.sum(micro_units("trip_distance")).alias("__dist_u"),
+                 F.sum(cents("total_amount")).alias("__rev_c")))
 
 
 def zone_lookup_join(df: DataFrame, zones: DataFrame, key: str = "pu_location_id",
@@ -94,13 +99,13 @@ def zone_analysis(trips: DataFrame, zones: DataFrame) -> DataFrame:
     sees one row per zone instead of one per trip.
     """
     totals = zone_totals(trips)
-    n = F.col("total_trips").cast("decimal(20,0)")
+    n = F.col("total_trips")
     named = zone_lookup_join(totals, zones)
     return named.select(
         F.col("pu_location_id").cast("bigint").alias("pu_location_id"),
         "borough", "zone", "service_zone",
-        F.col("total_trips").cast("bigint").alias("total_trips"),
-        ratio(F.col("__dist"), n, 2).alias("avg_distance"),
-        ratio(F.col("__rev"), n, 2).alias("avg_revenue"),
-        F.round(F.col("__rev"), 2).cast("double").alias("total_revenue"),
+        n.cast("bigint").alias("total_trips"),
+        long_ratio(F.col("__dist_u"), n * F.lit(MICRO), 2).alias("avg_distance"),
+        long_ratio(F.col("__rev_c"), n * F.lit(100), 2).alias("avg_revenue"),
+        long_ratio(F.col("__rev_c"), F.lit(100), 2).alias("total_revenue"),
     )

@@ -156,6 +156,36 @@ def load_history(raw: DataFrame) -> DataFrame:
             .orderBy("source_file"))
 
 
+def mart_row_counts(trips: DataFrame) -> DataFrame:
+    """Rows of the enriched table and of each mart, from one pass over enriched rows.
+
+    Each mart has exactly one row per distinct key of the enriched rows (pickup
+    date, pickup zone id, pickup hour), so its row count is that distinct count.
+    """
+    return trips.agg(
+        F.count(F.lit(1)).alias("staging_metric_rows"),
+        F.count_distinct(F.to_date("pickup_datetime")).alias("final_daily_rows"),
+        F.count_distinct("pu_location_id").alias("final_zone_rows"),
+        F.count_distinct("pickup_hour").alias("final_hourly_rows"))
+
+
+def freshness_report(raw: DataFrame, trips: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Last raw load, clock hours since it, and row counts of raw, enriched and marts.
+
+    Two single-row aggregates (raw, enriched) joined on a constant key.
+    """
+    last = (raw.agg(F.max("loaded_at").alias("last_load_at"), F.count(F.lit(1)).alias("raw_rows"))
+            .withColumn("__k", F.lit(1)))
+    counts = mart_row_counts(trips).withColumn("__k", F.lit(1))
+    checked = ntz_literal(as_of)
+    names = ["raw_rows", "staging_metric_rows", "final_daily_rows", "final_zone_rows", "final_hourly_rows"]
+    return last.join(F.broadcast(counts), "__k").select(
+        "last_load_at",
+        boundary_diff("HOUR", F.col("last_load_at"), checked).cast("bigint").alias("hours_since_last_load"),
+        *[F.col(n).cast("bigint").alias(n) for n in names],
+        checked.alias("checked_at"))
+
+
 def load_freshness(raw: DataFrame, layers: dict[str, DataFrame], as_of: dt.datetime) -> DataFrame:
     """Last load time, clock hours since it, and row counts of the given layers.
 

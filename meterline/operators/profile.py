@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.exprs import count_where, decode, elapsed_seconds, passes, pct
 from meterline.functions.labels import PROFILE_DEFAULT, PROFILE_LABELS
-from meterline.operators.quantiles import exact_lower_quantiles
+from meterline.operators.quantiles import quantiles_with_stats
 from meterline.operators.reports import ranked_top
 from meterline.operators.staging import ntz_literal
 from meterline.schemas import DESCRIBED_COLUMNS, FARE_PARTS, SOURCE_COLUMNS
@@ -289,44 +289,44 @@ def _long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     ])).alias("kv")).select("kv.*")
 
 
-def _moments(long: DataFrame, cols: Sequence[str]) -> DataFrame:
-    order = F.create_map(*[x for i, c in enumerate(cols) for x in (F.lit(c), F.lit(i))])
-    return (long.groupBy("column_name")
-            .agg(F.count("value").cast("bigint").alias("count"),
-                 F.count_if(F.col("value").isNull()).cast("bigint").alias("null_count"),
-                 F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
-                 F.min("value").alias("min"), F.max("value").alias("max"))
-            .withColumn("__ord", order[F.col("column_name")]))
-
-
 def describe_numeric(df: DataFrame, cols: Sequence[str] = tuple(DESCRIBED_COLUMNS),
-                     exact_quartiles: bool = True) -> DataFrame:
+                     exact_quartiles: bool = True, accuracy: int = 10_000) -> DataFrame:
     """Count, NULLs, mean, sample std, min, lower quartiles and max per column.
 
-    Quartiles are exact lower quantiles (position ``ceil(p * n)``) or, with
-    ``exact_quartiles=False``, Greenwald-Khanna approximations within 1e-4 * n
-    positions.
+    Quartiles are exact lower quantiles (position ``ceil(p * n)``): one summary
+    pass gives the moments and approximate brackets, a second pass selects the
+    exact values inside the brackets. With ``exact_quartiles=False`` the
+    Greenwald-Khanna approximations (within ``n / accuracy`` positions) are
+    returned from the single summary pass.
     """
-    metrics = raw_trip_metrics(df)
-    long = _long_values(metrics, cols)
-    moments = _moments(long, cols)
+    spark = df.sparkSession
+    long = _long_values(raw_trip_metrics(df), cols)
+    v = F.col("value")
+    extra = {"null_count": F.count_if(v.isNull()), "mean": F.avg(v), "std": F.stddev_samp(v)}
     if exact_quartiles:
-        q = exact_lower_quantiles(long, QUARTILES)
-        wide = (q.groupBy("column_name")
-                .agg(*[F.max(F.when(F.col("qi") == i, F.col("quantile"))).alias(f"q{i}")
-                       for i in range(len(QUARTILES))]))
+        stats, found = quantiles_with_stats(long, QUARTILES, extra=extra)
     else:
-        wide = (long.filter(F.col("value").isNotNull()).groupBy("column_name")
-                .agg(F.percentile_approx("value", list(QUARTILES), 10_000).alias("qs"))
-                .select("column_name", *[F.col("qs")[i].alias(f"q{i}") for i in range(len(QUARTILES))]))
-    out = moments.join(F.broadcast(wide), "column_name", "left")
-    empty = F.col("count") == 0
-    return (out.select(
-        "column_name", "count", "null_count",
-        *[F.when(~empty, F.col(c)).alias(c) for c in ("mean", "std", "min")],
-        F.when(~empty, F.col("q0")).alias("q25"), F.when(~empty, F.col("q1")).alias("q50"),
-        F.when(~empty, F.col("q2")).alias("q75"), F.when(~empty, F.col("max")).alias("max"), "__ord")
-        .orderBy("__ord").drop("__ord"))
+        extra["approx"] = F.percentile_approx(v, list(QUARTILES), accuracy)
+        stats = long.groupBy("column_name").agg(
+            F.count(v).alias("n"), F.min(v).alias("vmin"), F.max(v).alias("vmax"),
+            *[a.alias(k) for k, a in extra.items()]).collect()
+        found = {(r.column_name, i): (r.approx[i] if r.approx else None)
+                 for r in stats for i in range(len(QUARTILES))}
+    by_name = {r.column_name: r for r in stats}
+    rows = []
+    for c in cols:
+        r = by_name.get(c)
+        n = r.n if r else 0
+        has = n > 0
+        rows.append((c, n, r.null_count if r else 0,
+                     r.mean if has else None, r.std if has else None, r.vmin if has else None,
+                     *[found.get((c, i)) if has else None for i in range(len(QUARTILES))],
+                     r.vmax if has else None))
+    return spark.createDataFrame(rows, DESCRIBE_SCHEMA)
+
+
+DESCRIBE_SCHEMA = ("column_name string, count bigint, null_count bigint, mean double, std double, "
+                   "min double, q25 double, q50 double, q75 double, max double")
 
 
 # Histograms -----------------------------------------------------------------

@@ -140,12 +140,14 @@ def _rows(pairs: list[tuple[Check, Column]]) -> Column:
         for ch, failures in pairs]))
 
 
-def evaluate_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+def evaluate_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check],
+                    count_rows: bool = False) -> DataFrame:
     """Run the checks; one row per check: table, column, kind, failures, status.
 
     ``failures`` counts failing rows, or distinct offending values for
     ``unique`` and ``accepted_values``. ``status`` is ``pass`` or the check's
-    severity (``warn`` / ``error``).
+    severity (``warn`` / ``error``). With ``count_rows`` each table also gets a
+    ``row_count`` row (its size in ``failures``), taken in the same fused pass.
     """
     parts: list[DataFrame] = []
     order = {ch: i for i, ch in enumerate(checks)}
@@ -155,6 +157,8 @@ def evaluate_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) ->
     for table, table_checks in by_table.items():
         df = tables[table]
         fused: list[tuple[Check, Column]] = []
+        if count_rows:
+            fused.append((Check(table, "*", "row_count", severity="info"), F.count(F.lit(1))))
         for ch in table_checks:
             viol = _row_violation(ch)
             if viol is not None:
@@ -181,10 +185,10 @@ def evaluate_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) ->
     order_map = F.create_map(*[x for ch, i in order.items()
                                for x in (F.lit(f"{ch.table}|{ch.column}|{ch.kind}"), F.lit(i))])
     key = F.concat_ws("|", "table_name", "column_name", "check_kind")
-    return (result.withColumn("__ord", order_map[key])
-            .select("table_name", "column_name", "check_kind", "failures",
-                    F.when(F.col("failures") > 0, F.col("severity")).otherwise(F.lit("pass")).alias("status"),
-                    "__ord"))
+    status = (F.when(F.col("check_kind") == "row_count", F.lit("info"))
+              .when(F.col("failures") > 0, F.col("severity")).otherwise(F.lit("pass")))
+    return (result.withColumn("__ord", F.coalesce(order_map[key], F.lit(-1)))
+            .select("table_name", "column_name", "check_kind", "failures", status.alias("status"), "__ord"))
 
 
 def default_checks() -> list[Check]:

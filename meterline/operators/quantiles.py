@@ -28,24 +28,26 @@ from pyspark.sql import functions as F
 DEFAULT_ACCURACY = 100_000
 
 
-def _targets(long: DataFrame, probs: Sequence[float], accuracy: int) -> DataFrame:
-    """Per column: n, min, max and an approximate bracket per probability."""
+def _stats(long: DataFrame, probs: Sequence[float], accuracy: int, extra: dict | None = None) -> DataFrame:
+    """Per column: n, min, max, approximate brackets per probability, and any extra aggregates."""
     margin = 3.0 / accuracy
     lows = [max(0.0, p - margin) for p in probs]
     highs = [min(1.0, p + margin) for p in probs]
-    stats = long.groupBy("column_name").agg(
+    return long.groupBy("column_name").agg(
         F.count("value").alias("n"), F.min("value").alias("vmin"), F.max("value").alias("vmax"),
         F.percentile_approx("value", lows, accuracy).alias("lows"),
-        F.percentile_approx("value", highs, accuracy).alias("highs"))
-    rows = []
-    for i, p in enumerate(probs):
-        rows.append(stats.select(
-            "column_name", F.lit(i).alias("qi"), F.lit(float(p)).alias("p"), "n",
-            F.ceil(F.lit(float(p)) * F.col("n")).cast("bigint").alias("k"),
-            F.col("lows")[i].alias("lo"), F.col("highs")[i].alias("hi"), "vmin", "vmax"))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
+        F.percentile_approx("value", highs, accuracy).alias("highs"),
+        *[agg.alias(name) for name, agg in (extra or {}).items()])
+
+
+def _target_rows(stats_rows, probs: Sequence[float]) -> list[tuple]:
+    out = []
+    for r in stats_rows:
+        if not r.n:
+            continue
+        for i, p in enumerate(probs):
+            k = max(1, math.ceil(p * r.n))
+            out.append((r.column_name, i, float(p), r.n, k, r.lows[i], r.highs[i], r.vmin, r.vmax))
     return out
 
 
@@ -79,29 +81,38 @@ TARGET_SCHEMA = ("column_name string, qi int, p double, n bigint, k bigint, lo d
 RESULT_SCHEMA = "column_name string, qi int, quantile double"
 
 
-def exact_lower_quantiles(long: DataFrame, probs: Sequence[float],
-                          accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """``(column_name, qi, quantile)`` for a long table ``(column_name, value)`` of non-NULL doubles.
+def quantiles_with_stats(long: DataFrame, probs: Sequence[float], accuracy: int = DEFAULT_ACCURACY,
+                         extra: dict | None = None) -> tuple[list, dict]:
+    """One summary pass plus one selection pass over ``(column_name, value)`` rows.
 
-    ``qi`` indexes ``probs``. Columns without values have no rows. Only the
-    per-target rows (columns x probabilities) pass through the driver.
+    Returns the per-column summary rows (with the ``extra`` aggregates) and a
+    map ``(column_name, qi) -> exact lower quantile``. Only these small results
+    reach the driver.
     """
     spark = long.sparkSession
-    long = long.filter(F.col("value").isNotNull())
-    target_rows = _targets(long, probs, accuracy).filter(F.col("n") > 0).collect()
+    stats_rows = _stats(long, probs, accuracy, extra).collect()
+    target_rows = _target_rows(stats_rows, probs)
+    found: dict = {}
     if not target_rows:
-        return spark.createDataFrame([], RESULT_SCHEMA)
-    targets = spark.createDataFrame([tuple(r) for r in target_rows], TARGET_SCHEMA)
-    found = {(r.column_name, r.qi): r.quantile for r in _select(long, targets).collect()}
-    missed = [r for r in target_rows if (r.column_name, r.qi) not in found]
+        return stats_rows, found
+    present = long.filter(F.col("value").isNotNull())
+    targets = spark.createDataFrame(target_rows, TARGET_SCHEMA)
+    found = {(r.column_name, r.qi): r.quantile for r in _select(present, targets).collect()}
+    missed = [t for t in target_rows if (t[0], t[1]) not in found]
     if missed:
-        wide = spark.createDataFrame(
-            [(r.column_name, r.qi, r.p, r.n, r.k, r.vmin, r.vmax, r.vmin, r.vmax) for r in missed],
-            TARGET_SCHEMA)
-        found.update({(r.column_name, r.qi): r.quantile for r in _select(long, wide).collect()})
-    return spark.createDataFrame([(c, qi, q) for (c, qi), q in sorted(found.items())], RESULT_SCHEMA)
+        # the column's full range as bracket: always contains the position
+        wide = spark.createDataFrame([(*t[:5], t[7], t[8], t[7], t[8]) for t in missed], TARGET_SCHEMA)
+        found.update({(r.column_name, r.qi): r.quantile for r in _select(present, wide).collect()})
+    return stats_rows, found
+
 
+def exact_lower_quantiles(long: DataFrame, probs: Sequence[float],
+                          accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+    """``(column_name, qi, quantile)`` for a long table ``(column_name, value)`` of doubles.
 
-def lower_position(p: float, n: int) -> int:
-    """1-based position of the lower quantile ``p`` among ``n`` sorted values."""
-    return max(1, math.ceil(p * n))
+    ``qi`` indexes ``probs``; NULL values are ignored and columns without
+    values have no rows.
+    """
+    _, found = quantiles_with_stats(long, probs, accuracy)
+    return long.sparkSession.createDataFrame(
+        [(c, qi, q) for (c, qi), q in sorted(found.items())], RESULT_SCHEMA)

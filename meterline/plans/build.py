@@ -31,14 +31,16 @@ LAYER_NAMES = {"int": ("int", "int_trip_metrics"), "daily_summary": ("final", "d
 REPORT_SCHEMA = "layer string, row_count bigint, error_checks bigint, warn_checks bigint, status string"
 
 
-def _layer_checks(layer: str, tables: dict[str, DataFrame], checks: list[quality.Check]) -> tuple[int, int]:
+def _layer_checks(layer: str, tables: dict[str, DataFrame],
+                  checks: list[quality.Check]) -> tuple[int, int, int]:
+    """(rows, failing error checks, failing warn checks) of one layer, from one fused pass."""
     mine = [c for c in checks if c.table == layer]
-    if not mine:
-        return 0, 0
-    rows = quality.evaluate_checks(tables, mine).filter(F.col("failures") > 0).collect()
+    rows = quality.evaluate_checks(tables, mine or [quality.Check(layer, "*", "none")], count_rows=True)
+    rows = rows.filter((F.col("failures") > 0) | (F.col("check_kind") == "row_count")).collect()
+    count = next(r.failures for r in rows if r.check_kind == "row_count")
     errors = sum(1 for r in rows if r.status == quality.ERROR)
     warns = sum(1 for r in rows if r.status == quality.WARN)
-    return errors, warns
+    return count, errors, warns
 
 
 def run_build(raw: DataFrame, zones: DataFrame, root: str,
@@ -76,11 +78,11 @@ def run_build(raw: DataFrame, zones: DataFrame, root: str,
             path = new_version_path(root, *LAYER_NAMES[layer])
             df = write_version(df, path)
         tables[layer] = df
-        errors, warns = _layer_checks(layer, tables, checks)
+        count, errors, warns = _layer_checks(layer, tables, checks)
         status[layer] = "error" if errors else ("warn" if warns else "pass")
         if path is not None and not errors:
             publish_version(spark, path)
-        report.append((layer, df.count(), errors, warns, status[layer]))
+        report.append((layer, count, errors, warns, status[layer]))
     return spark.createDataFrame(report, REPORT_SCHEMA), tables
 
 
@@ -93,14 +95,17 @@ def build_trip_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_suite_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All declared checks over every layer, each layer built regardless of failures.
 
-    The enriched table is written once and the marts are computed from it.
+    The enriched table is written once; the marts are computed from it, and the
+    staging checks read its staging columns, which hold exactly the staging rows
+    (enrichment adds columns, never drops or repeats a row). So the raw rows
+    are cleaned and enriched once for the whole suite.
     """
     raw, zones = read_raw_trips(spark, tables_dir), read_zones(spark, tables_dir)
     stg = staging.stg_trips(raw)
     path = new_version_path(work_root(spark), "int", "int_trip_metrics_checked")
     enriched = write_version(enrich.int_trip_metrics(stg), path)
     tables = {
-        "raw": raw, "zones": zones, "stg": stg, "int": enriched,
+        "raw": raw, "zones": zones, "stg": enriched.select(*stg.columns), "int": enriched,
         "daily_summary": marts.daily_summary(enriched),
         "hourly_patterns": marts.hourly_patterns(enriched),
         "zone_analysis": marts.zone_analysis(enriched, zones),

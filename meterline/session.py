@@ -21,6 +21,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.caseSensitive": "false",
+    # The fused scan-clean-enrich stage generates one large method; above 8000
+    # bytes of bytecode HotSpot never JIT-compiles it and it runs interpreted.
+    # At this limit Spark falls back to per-operator code generation instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

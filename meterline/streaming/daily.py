@@ -55,7 +55,6 @@ def read_daily_summary(spark: SparkSession, state_dir: str) -> DataFrame:
     snapshot = latest_snapshot(spark, state_dir)
     if snapshot is None:
         empty = spark.createDataFrame(
-            [], "trip_date date, trip_count bigint, sum_distance decimal(28,6), "
-                "sum_revenue decimal(22,2), sum_tip decimal(22,2)")
+            [], "trip_date date, trip_count bigint, sum_distance_u bigint, sum_revenue_c bigint, sum_tip_c bigint")
         return daily_from_sums(empty)
     return daily_from_sums(spark.read.parquet(snapshot))

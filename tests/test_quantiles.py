@@ -33,13 +33,13 @@ def test_exact_quantiles_match_brute_force(spark):
 
 
 def test_exact_quantiles_recover_when_bracket_misses(spark, monkeypatch):
-    real = quantiles._targets
+    real = quantiles._target_rows
 
-    def wrong_brackets(long, probs, accuracy):
+    def wrong_brackets(stats_rows, probs):
         # brackets far above every value, as if the approximation had failed
-        return real(long, probs, accuracy).withColumn("lo", F.lit(5000.0)).withColumn("hi", F.lit(6000.0))
+        return [(*t[:5], 5000.0, 6000.0, *t[7:]) for t in real(stats_rows, probs)]
 
-    monkeypatch.setattr(quantiles, "_targets", wrong_brackets)
+    monkeypatch.setattr(quantiles, "_target_rows", wrong_brackets)
     vals = [float(v) for v in range(1000)]
     long = spark.createDataFrame([("c", v) for v in vals], "column_name string, value double")
     got = {r.qi: r.quantile for r in quantiles.exact_lower_quantiles(long, [0.25, 0.5]).collect()}
