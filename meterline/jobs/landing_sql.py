@@ -14,3 +14,7 @@ SELECT m.year, m.month, m.expected_bytes, f.actual_bytes,
             ELSE 'ok' END AS status
 FROM landing_manifest m LEFT JOIN f ON f.year = m.year AND f.month = m.month
 """
+
+LANDING_STATUS_COUNTS_SQL = f"""
+SELECT status, count(*) AS months FROM ({LANDING_FILE_AUDIT_SQL}) a GROUP BY status
+"""

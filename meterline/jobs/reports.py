@@ -97,3 +97,7 @@ def od_flows_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def od_flows_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.od_flows_by_borough(enriched(spark, tables_dir), read_zones(spark, tables_dir))
+
+
+def od_flows_by_service_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.od_flows_by_service_zone(enriched(spark, tables_dir), read_zones(spark, tables_dir))

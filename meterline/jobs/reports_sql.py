@@ -156,3 +156,12 @@ LEFT JOIN taxi_zones zp ON zp.LocationID = s.pu_location_id
 LEFT JOIN taxi_zones zd ON zd.LocationID = s.do_location_id
 GROUP BY 1, 2
 """
+
+OD_FLOWS_BY_SERVICE_ZONE_SQL = f"""
+SELECT zp.service_zone AS pu_service_zone, zd.service_zone AS do_service_zone, count(*) AS trip_count,
+       CAST(sum(total_amount) AS DECIMAL(22,2)) AS total_revenue
+FROM ({STAGING_TRIPS_SQL}) s
+LEFT JOIN taxi_zones zp ON zp.LocationID = s.pu_location_id
+LEFT JOIN taxi_zones zd ON zd.LocationID = s.do_location_id
+GROUP BY 1, 2
+"""

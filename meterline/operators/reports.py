@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.exprs import pct
+from meterline.functions.exprs import cents, cents_to_decimal, pct
 from meterline.functions.joins import dimension_join
 from meterline.functions.labels import UNKNOWN_BOROUGHS
 from meterline.operators.enrich import is_weekend
@@ -47,10 +47,11 @@ def cleaning_yield(raw: DataFrame, clean: DataFrame) -> DataFrame:
 def global_kpis(trips: DataFrame) -> DataFrame:
     """Headline totals and unrounded means over enriched trips."""
     n = F.count(F.lit(1))
+    revenue_c = F.sum(cents("total_amount"))
     return trips.agg(
         n.cast("bigint").alias("trip_count"),
-        F.sum("total_amount").cast("decimal(22,2)").alias("total_revenue"),
-        _mean(F.sum("total_amount"), n).alias("avg_revenue"),
+        cents_to_decimal(revenue_c).alias("total_revenue"),
+        F.try_divide(revenue_c.cast("double"), n.cast("double") * F.lit(100.0)).alias("avg_revenue"),
         F.avg("trip_distance").alias("avg_distance"),
         F.sum("trip_distance").alias("total_distance"),
         F.avg("trip_duration_minutes").alias("avg_duration_minutes"),
@@ -194,9 +195,9 @@ def _zone_names(zones: DataFrame, column: str, alias: str) -> DataFrame:
 
 
 def od_pairs(trips: DataFrame) -> DataFrame:
-    """Trips and exact revenue per (pickup id, dropoff id), aggregated before any join."""
+    """Trips and revenue in whole cents per (pickup id, dropoff id), aggregated before any join."""
     return (trips.groupBy("pu_location_id", "do_location_id")
-            .agg(F.count(F.lit(1)).alias("trip_count"), F.sum("total_amount").alias("total_revenue")))
+            .agg(F.count(F.lit(1)).alias("trip_count"), F.sum(cents("total_amount")).alias("revenue_c")))
 
 
 def od_flows_by_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -205,19 +206,28 @@ def od_flows_by_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
     named = dimension_join(named, _zone_names(zones, "Zone", "do_zone"), "do_location_id", "__zid")
     return named.select("pu_location_id", "do_location_id", "pu_zone", "do_zone",
                         F.col("trip_count").cast("bigint"),
-                        F.col("total_revenue").cast("decimal(22,2)").alias("total_revenue"))
+                        cents_to_decimal(F.col("revenue_c")).alias("total_revenue"))
 
 
-def od_flows_by_borough(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Trips and revenue per (pickup borough, dropoff borough).
+def _od_rollup(trips: DataFrame, zones: DataFrame, column: str, pu_name: str, do_name: str) -> DataFrame:
+    """Trips and revenue per (pickup, dropoff) value of a lookup column.
 
     Aggregates by id pair first, names the ids with the lookup, then rolls the
-    (small) pair table up to boroughs.
+    (small) pair table up; an id without a lookup row gives NULL, its own group.
     """
     pairs = od_pairs(trips)
-    named = dimension_join(pairs, _zone_names(zones, "Borough", "pu_borough"), "pu_location_id", "__zid")
-    named = dimension_join(named, _zone_names(zones, "Borough", "do_borough"), "do_location_id", "__zid")
-    return (named.groupBy("pu_borough", "do_borough")
+    named = dimension_join(pairs, _zone_names(zones, column, pu_name), "pu_location_id", "__zid")
+    named = dimension_join(named, _zone_names(zones, column, do_name), "do_location_id", "__zid")
+    return (named.groupBy(pu_name, do_name)
             .agg(F.sum("trip_count").cast("bigint").alias("trip_count"),
-                 F.sum("total_revenue").cast("decimal(22,2)").alias("total_revenue")))
+                 cents_to_decimal(F.sum("revenue_c")).alias("total_revenue")))
+
+
+def od_flows_by_borough(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips and revenue per (pickup borough, dropoff borough)."""
+    return _od_rollup(trips, zones, "Borough", "pu_borough", "do_borough")
+
 
+def od_flows_by_service_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips and revenue per (pickup service zone, dropoff service zone)."""
+    return _od_rollup(trips, zones, "service_zone", "pu_service_zone", "do_service_zone")

@@ -57,10 +57,16 @@ def staging_rules(start: dt.datetime = PERIOD_START, end: dt.datetime = PERIOD_E
 
 
 def keep_all(rules: Mapping[str, Column]) -> Column:
-    """Conjunction of the rules with NULL as failure."""
+    """Conjunction of the rules, for use as a filter.
+
+    A filter already drops rows whose condition is NULL, so the rules are
+    combined as they are; left unwrapped, the simple comparisons among them
+    (pickup period, distance range, non-NULL zone ids) reach the Parquet scan
+    as pushed filters and skip row groups.
+    """
     cond = None
     for rule in rules.values():
-        cond = passes(rule) if cond is None else cond & passes(rule)
+        cond = rule if cond is None else cond & rule
     return cond if cond is not None else F.lit(True)
 
 

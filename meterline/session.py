@@ -40,14 +40,22 @@ def build_session(master: str = "local[*]", app_name: str = "meterline",
 
 
 def work_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, created locally only when none is set."""
+    """The session's checkpoint folder, where jobs write tables and stream state.
+
+    On a cluster this must be shared storage named by ``spark.checkpoint.dir``;
+    a machine-local folder would be invisible to the other executors, so a
+    missing setting is an error there. Only a local-mode session without the
+    setting gets a fresh local folder.
+    """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured:
             sc.setCheckpointDir(configured)
-        else:
+        elif sc.master.startswith("local"):
             sc.setCheckpointDir(tempfile.mkdtemp(prefix="meterline-work-"))
+        else:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write tables")
         root = sc.getCheckpointDir()
     return root.rstrip("/")
