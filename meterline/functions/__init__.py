@@ -1,13 +1,12 @@
 """Expression helpers, code dictionaries and checked dimension joins."""
 
 from meterline.functions.exprs import (
-    boundary_diff, bucketize, count_where, decode, elapsed_seconds, exact, passes, pct,
-    ratio, resolve_column, round_half_up,
+    boundary_diff, bucketize, cents, count_where, decode, div_half_up, elapsed_seconds, micro_units, passes,
+    pct, ratio, resolve_column,
 )
 from meterline.functions.joins import dimension_join, fits_broadcast
 
 __all__ = [
-    "boundary_diff", "bucketize", "count_where", "decode", "elapsed_seconds", "exact",
-    "passes", "pct", "ratio", "resolve_column", "round_half_up", "dimension_join",
-    "fits_broadcast",
+    "boundary_diff", "bucketize", "cents", "count_where", "decode", "div_half_up", "elapsed_seconds",
+    "micro_units", "passes", "pct", "ratio", "resolve_column", "dimension_join", "fits_broadcast",
 ]

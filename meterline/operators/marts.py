@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from meterline.functions.exprs import MICRO, cents, cents_to_decimal, long_ratio, micro_units
 from meterline.functions.joins import DEFAULT_MAX_BROADCAST_ROWS, dimension_join
 
-ZONE_NAME_COLUMNS = ["Borough", "Zone", "service_zone"]
-
-
 # Sums are taken over longs (millionths of a mile, cents, hundredths of a
 # minute): exact, cheap, and far from overflow for any realistic group (a
 # group would need about 9e12 miles of trips); under ANSI mode an overflow

@@ -28,9 +28,6 @@ from meterline.functions.labels import (
 ERROR = "error"
 WARN = "warn"
 
-RESULT_COLUMNS = ["table_name", "column_name", "check_kind", "failures", "status"]
-
-
 # Single checks ---------------------------------------------------------------
 
 def check_not_null(df: DataFrame, col: str) -> DataFrame:

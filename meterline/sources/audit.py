@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterline.sources.sinks import path_exists
+
 MONTH_FILE = r"/yellow_tripdata_(\d{4})-(\d{2})\.parquet$"
 
 
@@ -50,6 +52,25 @@ def audit_status_counts(audit: DataFrame) -> DataFrame:
     return audit.groupBy("status").agg(F.count(F.lit(1)).cast("bigint").alias("months")).orderBy("status")
 
 
+def monthly_file_paths(landing_dir: str, years, months=range(1, 13)) -> list[str]:
+    """Paths of the monthly files for the chosen years and months."""
+    base = landing_dir.rstrip("/")
+    return [f"{base}/yellow_tripdata_{y:04d}-{m:02d}.parquet" for y in years for m in months]
+
+
+def scan_monthly_parquet(spark: SparkSession, landing_dir: str, years, months=range(1, 13)) -> DataFrame:
+    """Rows of the chosen monthly files, each tagged with its file's month.
+
+    ``source_month`` is the month in the file name, not the trip's own month
+    (files hold stray dates). Files with different column sets are unioned by
+    name, absent columns NULL. Months without a file are skipped.
+    """
+    present = [p for p in monthly_file_paths(landing_dir, years, months) if path_exists(spark, p)]
+    if not present:
+        raise FileNotFoundError(f"no monthly file for the chosen months under {landing_dir}")
+    return union_relaxed(spark, present)
+
+
 def file_month(path: str) -> str:
     name = path.rstrip("/").rsplit("/", 1)[-1]
     return name[len("yellow_tripdata_"):len("yellow_tripdata_") + 7]

@@ -93,6 +93,12 @@ def test_schema_drift_and_union(spark, landing_dir):
     assert union.filter("source_month = '2024-01'").agg(F.count("cbd_congestion_fee")).first()[0] == 0
 
 
+def test_scan_chosen_months(spark, landing_dir):
+    rows = audit.scan_monthly_parquet(spark, landing_dir, [2024, 2025], [1])
+    got = {r.source_month: r.n for r in rows.groupBy("source_month").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert got == {"2024-01": 3, "2025-01": 2}
+
+
 def test_landing_audit(spark):
     manifest = spark.createDataFrame([(2024, 1, 10), (2024, 2, 0), (2024, 3, 5), (2024, 4, 7), (2024, 5, 9)],
                                      "year int, month int, expected_bytes bigint")
