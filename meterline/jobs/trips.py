@@ -34,9 +34,10 @@ def staging_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enriched_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Enriched trips, rebuilt in full as a new table version."""
-    table, _ = materialize_table(enriched(spark, tables_dir), work_root(spark), "int", "int_trip_metrics")
-    return table
+    """Enriched trips, rebuilt in full as a new table version partitioned by pickup month."""
+    table, _ = materialize_table(enrich.with_month_partition(enriched(spark, tables_dir)), work_root(spark),
+                                 "int", "int_trip_metrics", partition_by=[enrich.MONTH_PARTITION])
+    return enrich.without_month_partition(table)
 
 
 def daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -90,6 +90,19 @@ def int_trip_metrics(stg: DataFrame) -> DataFrame:
     )
 
 
+MONTH_PARTITION = "pickup_ym"
+
+
+def with_month_partition(trips: DataFrame) -> DataFrame:
+    """Add the storage partition key: the pickup's year-month as 'YYYY-MM'."""
+    p = F.col("pickup_datetime")
+    return trips.withColumn(MONTH_PARTITION, F.format_string("%04d-%02d", F.year(p), F.month(p)))
+
+
+def without_month_partition(table: DataFrame) -> DataFrame:
+    return table.drop(MONTH_PARTITION)
+
+
 def is_weekend(ts: str | Column) -> Column:
     """Saturday or Sunday (ISO weekday 6 or 7) of a wall-clock timestamp or date."""
     t = F.col(ts) if isinstance(ts, str) else ts

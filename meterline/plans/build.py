@@ -74,7 +74,11 @@ def run_build(raw: DataFrame, zones: DataFrame, root: str,
             continue
         df = build(layer)
         path = None
-        if layer in LAYER_NAMES:
+        if layer == "int":
+            path = new_version_path(root, *LAYER_NAMES[layer])
+            df = enrich.without_month_partition(
+                write_version(enrich.with_month_partition(df), path, [enrich.MONTH_PARTITION]))
+        elif layer in LAYER_NAMES:
             path = new_version_path(root, *LAYER_NAMES[layer])
             df = write_version(df, path)
         tables[layer] = df
@@ -103,7 +107,8 @@ def quality_suite_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw, zones = read_raw_trips(spark, tables_dir), read_zones(spark, tables_dir)
     stg = staging.stg_trips(raw)
     path = new_version_path(work_root(spark), "int", "int_trip_metrics_checked")
-    enriched = write_version(enrich.int_trip_metrics(stg), path)
+    enriched = enrich.without_month_partition(write_version(
+        enrich.with_month_partition(enrich.int_trip_metrics(stg)), path, [enrich.MONTH_PARTITION]))
     tables = {
         "raw": raw, "zones": zones, "stg": enriched.select(*stg.columns), "int": enriched,
         "daily_summary": marts.daily_summary(enriched),

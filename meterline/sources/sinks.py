@@ -71,11 +71,11 @@ def publish_version(spark: SparkSession, path: str) -> None:
     touch(spark, f"{path.rstrip('/')}/{PUBLISHED_MARKER}")
 
 
-def materialize_table(df: DataFrame, root: str, layer: str, name: str,
-                      publish: bool = True) -> tuple[DataFrame, str]:
+def materialize_table(df: DataFrame, root: str, layer: str, name: str, publish: bool = True,
+                      partition_by: list[str] | None = None) -> tuple[DataFrame, str]:
     """Fully rebuild a table in its layer as a new version; returns (table, path)."""
     path = new_version_path(root, layer, name)
-    table = write_version(df, path)
+    table = write_version(df, path, partition_by)
     if publish:
         publish_version(df.sparkSession, path)
     return table, path
