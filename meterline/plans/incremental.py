@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from meterline.operators import enrich, marts
 from meterline.operators.staging import ntz_literal
-from meterline.sources.sinks import materialize_table, path_exists
+from meterline.sources.sinks import list_children, materialize_table, path_exists
 
 
 def newest_load(table: DataFrame):
@@ -22,13 +22,28 @@ def newest_load(table: DataFrame):
     return table.agg(F.max("loaded_at").alias("m")).first()["m"]
 
 
+def is_month_partitioned(spark: SparkSession, table_dir: str) -> bool:
+    prefix = f"{enrich.MONTH_PARTITION}="
+    return any(name.startswith(prefix) for name in list_children(spark, table_dir))
+
+
 def incremental_metrics(stg: DataFrame, table_dir: str) -> DataFrame:
-    """Append the enrichment of staging rows newer than the table's newest load; return the table."""
+    """Append the enrichment of staging rows newer than the table's newest load; return the table.
+
+    A table laid out by pickup month gets its new rows appended into their
+    month partitions; a flat table stays flat.
+    """
     spark = stg.sparkSession
-    newest = newest_load(spark.read.parquet(table_dir)) if path_exists(spark, table_dir) else None
-    fresh = stg if newest is None else stg.filter(F.col("loaded_at") > ntz_literal(newest))
-    enrich.int_trip_metrics(fresh).write.mode("append").parquet(table_dir)
-    return spark.read.parquet(table_dir)
+    exists = path_exists(spark, table_dir)
+    newest = newest_load(spark.read.parquet(table_dir)) if exists else None
+    fresh = enrich.int_trip_metrics(
+        stg if newest is None else stg.filter(F.col("loaded_at") > ntz_literal(newest)))
+    if exists and is_month_partitioned(spark, table_dir):
+        (enrich.with_month_partition(fresh).write.mode("append")
+         .partitionBy(enrich.MONTH_PARTITION).parquet(table_dir))
+    else:
+        fresh.write.mode("append").parquet(table_dir)
+    return enrich.without_month_partition(spark.read.parquet(table_dir))
 
 
 def rebuild_marts(enriched: DataFrame, zones: DataFrame, root: str) -> dict[str, DataFrame]:

@@ -2,7 +2,7 @@
 
 A file-source stream over the landing folder runs every new file through the
 staging rules and the enrichment (both are row-wise, so they stream as they
-are) and appends the rows to a Parquet file sink. The checkpoint records the
+are) and appends the rows to a Parquet file sink laid out by pickup month. The checkpoint records the
 files already read and the sink's log the batches already committed, so the
 job can stop and restart at any point without losing or repeating a row.
 """
@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.operators.enrich import int_trip_metrics
+from meterline.operators.enrich import (
+    MONTH_PARTITION, int_trip_metrics, with_month_partition, without_month_partition,
+)
 from meterline.operators.staging import stg_trips
 from meterline.sources.landing import landing_stream, with_lineage
 
@@ -25,7 +27,8 @@ def enriched_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger
 def stream_enriched_trips(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every file that has landed since the last run, then return the table."""
-    query = (enriched_stream(spark, landing_dir, max_files_per_trigger).writeStream
+    rows = with_month_partition(enriched_stream(spark, landing_dir, max_files_per_trigger))
+    query = (rows.writeStream.partitionBy(MONTH_PARTITION)
              .format("parquet").option("path", table_dir)
              .option("checkpointLocation", checkpoint_dir)
              .outputMode("append").trigger(availableNow=True).start())
@@ -34,5 +37,6 @@ def stream_enriched_trips(spark: SparkSession, landing_dir: str, table_dir: str,
 
 
 def read_enriched_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir)
+    """The streamed table (laid out by pickup month) with the enriched columns."""
+    return without_month_partition(spark.read.parquet(table_dir))
 

@@ -185,3 +185,17 @@ def test_build_publishes_only_checked_layers(spark, scratch, sf0001):
     assert rows["int"].status in ("pass", "warn")
     assert rows["int"].row_count == rows["stg"].row_count
     assert latest_published(spark, root, "final", "daily_summary") is not None
+
+
+def test_incremental_into_month_partitioned_table(spark, scratch, sf0001):
+    raw = conform_raw(spark.read.parquet(f"{sf0001}/taxi_trips.parquet"))
+    table = os.path.join(scratch, "int_by_month")
+    older = raw.filter(F.col("loaded_at") < F.expr("TIMESTAMP_NTZ'2025-09-01 00:00:00'"))
+    (enrich.with_month_partition(enrich.int_trip_metrics(staging.stg_trips(older)))
+     .write.partitionBy(enrich.MONTH_PARTITION).parquet(table))
+    stg = staging.stg_trips(raw)
+    out = incremental_metrics(stg, table)
+    full = enrich.int_trip_metrics(stg)
+    assert out.columns == full.columns
+    assert out.exceptAll(full).count() == 0 and full.exceptAll(out).count() == 0
+    assert not [n for n in os.listdir(table) if n.endswith(".parquet")]
