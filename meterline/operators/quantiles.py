@@ -33,11 +33,14 @@ def _stats(long: DataFrame, probs: Sequence[float], accuracy: int, extra: dict |
     margin = 3.0 / accuracy
     lows = [max(0.0, p - margin) for p in probs]
     highs = [min(1.0, p + margin) for p in probs]
-    return long.groupBy("column_name").agg(
+    k = len(probs)
+    # One summary answers all 2k probabilities.
+    stats = long.groupBy("column_name").agg(
         F.count("value").alias("n"), F.min("value").alias("vmin"), F.max("value").alias("vmax"),
-        F.percentile_approx("value", lows, accuracy).alias("lows"),
-        F.percentile_approx("value", highs, accuracy).alias("highs"),
+        F.percentile_approx("value", lows + highs, accuracy).alias("__bounds"),
         *[agg.alias(name) for name, agg in (extra or {}).items()])
+    return (stats.withColumn("lows", F.slice("__bounds", 1, k))
+            .withColumn("highs", F.slice("__bounds", k + 1, k)).drop("__bounds"))
 
 
 def _target_rows(stats_rows, probs: Sequence[float]) -> list[tuple]:

@@ -106,9 +106,9 @@ def quality_suite_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     raw, zones = read_raw_trips(spark, tables_dir), read_zones(spark, tables_dir)
     stg = staging.stg_trips(raw)
+    # A scratch copy read whole by the checks, so it is written flat.
     path = new_version_path(work_root(spark), "int", "int_trip_metrics_checked")
-    enriched = enrich.without_month_partition(write_version(
-        enrich.with_month_partition(enrich.int_trip_metrics(stg)), path, [enrich.MONTH_PARTITION]))
+    enriched = write_version(enrich.int_trip_metrics(stg), path)
     tables = {
         "raw": raw, "zones": zones, "stg": enriched.select(*stg.columns), "int": enriched,
         "daily_summary": marts.daily_summary(enriched),
