@@ -32,8 +32,12 @@ from meterline.sources.sinks import list_children, new_version_name
 
 LANDING_GLOB = "yellow_tripdata_*.parquet"
 
+# Files per micro-batch: a first load of thousands of files then commits in
+# bounded steps, and a failure repeats at most one step.
+FILES_PER_BATCH = 64
 
-def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+
+def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """A streaming read of the landing folder with the declared wide schema."""
     reader = (spark.readStream.schema(LANDING_READ_SCHEMA)
               .option("pathGlobFilter", LANDING_GLOB))
@@ -90,7 +94,7 @@ def _load_into(spark: SparkSession, landing_dir: str, version: str,
 
 
 def ingest_landing_files(spark: SparkSession, landing_dir: str, raw_root: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Append every landing file not loaded before to the raw table; return the table.
 
     Landing files are only read, never moved or changed.
@@ -100,7 +104,7 @@ def ingest_landing_files(spark: SparkSession, landing_dir: str, raw_root: str,
 
 
 def reset_and_reload(spark: SparkSession, landing_dir: str, raw_root: str,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Start an empty raw table with an empty load history, then load every file again."""
     _load_into(spark, landing_dir, new_version(raw_root), max_files_per_trigger)
     return read_raw_table(spark, raw_root)

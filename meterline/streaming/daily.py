@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterline.operators.marts import daily_from_sums, daily_sums
 from meterline.sources.sinks import list_children, path_exists
+from meterline.sources.landing import FILES_PER_BATCH
 from meterline.streaming.enriched import enriched_stream
 
 
@@ -40,7 +41,7 @@ def latest_snapshot(spark: SparkSession, state_dir: str) -> str | None:
 
 
 def streaming_daily_summary(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_dir: str,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Fold every newly landed file into the daily state, then return the daily mart."""
     sums = daily_sums(enriched_stream(spark, landing_dir, max_files_per_trigger))
     query = (sums.writeStream.outputMode("complete")

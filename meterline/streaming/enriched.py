@@ -15,17 +15,17 @@ from meterline.operators.enrich import (
     MONTH_PARTITION, int_trip_metrics, with_month_partition, without_month_partition,
 )
 from meterline.operators.staging import stg_trips
-from meterline.sources.landing import landing_stream, with_lineage
+from meterline.sources.landing import FILES_PER_BATCH, landing_stream, with_lineage
 
 
-def enriched_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def enriched_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Streaming enriched trips from the landing folder (not started)."""
     raw = with_lineage(landing_stream(spark, landing_dir, max_files_per_trigger))
     return int_trip_metrics(stg_trips(raw))
 
 
 def stream_enriched_trips(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Process every file that has landed since the last run, then return the table."""
     rows = with_month_partition(enriched_stream(spark, landing_dir, max_files_per_trigger))
     query = (rows.writeStream.partitionBy(MONTH_PARTITION)

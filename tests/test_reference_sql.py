@@ -6,17 +6,19 @@ import pytest
 
 from meterline.jobs import landing, monitoring, profile, reports, trips
 from meterline.jobs.sql_catalog import reference_sql
+from meterline.plans import build
 from tests.oracle import assert_same_rows, duckdb_over
 
-JOB_MODULES = (trips, reports, profile, monitoring, landing)
+JOB_MODULES = (trips, reports, profile, monitoring, landing, build)
 SQL = reference_sql()
 
 
 def job_for(name: str):
     for module in JOB_MODULES:
-        fn = getattr(module, name, None)
-        if callable(fn):
-            return fn
+        for candidate in (name, f"{name}_job"):
+            fn = getattr(module, candidate, None)
+            if callable(fn):
+                return fn
     raise LookupError(name)
 
 
