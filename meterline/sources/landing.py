@@ -37,7 +37,8 @@ LANDING_GLOB = "yellow_tripdata_*.parquet"
 FILES_PER_BATCH = 64
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
+def landing_stream(spark: SparkSession, landing_dir: str,
+                   max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """A streaming read of the landing folder with the declared wide schema."""
     reader = (spark.readStream.schema(LANDING_READ_SCHEMA)
               .option("pathGlobFilter", LANDING_GLOB))

@@ -18,7 +18,8 @@ from meterline.operators.staging import stg_trips
 from meterline.sources.landing import FILES_PER_BATCH, landing_stream, with_lineage
 
 
-def enriched_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
+def enriched_stream(spark: SparkSession, landing_dir: str,
+                    max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Streaming enriched trips from the landing folder (not started)."""
     raw = with_lineage(landing_stream(spark, landing_dir, max_files_per_trigger))
     return int_trip_metrics(stg_trips(raw))
