@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.exprs import MICRO, cents, cents_to_decimal, long_ratio, micro_units
+from meterline.functions.exprs import MICRO, cents, cents_to_decimal, long_ratio, micro_units, ratio
 from meterline.functions.joins import DEFAULT_MAX_BROADCAST_ROWS, dimension_join
 
 # Sums are taken over longs (millionths of a mile, cents, hundredths of a
@@ -65,7 +65,10 @@ def hourly_patterns(trips: DataFrame) -> DataFrame:
         long_ratio(F.col("__dist_u"), n * F.lit(MICRO), 2).alias("avg_distance"),
         long_ratio(F.col("__rev_c"), n * F.lit(100), 0).alias("avg_revenue"),
         # speed = (u / 1e6) * 60 / (h / 100) = 6u / 1e3h
-        long_ratio(F.col("__dist_u") * F.lit(6), F.col("__min_h") * F.lit(1000), 2).alias("avg_speed"),
+        # Scaled in decimals (no long overflow), then narrowed so the quotient
+        # keeps 18 decimals for an exact half-up decision.
+        ratio((F.col("__dist_u").cast("decimal(20,0)") * F.lit(6)).cast("decimal(20,0)"),
+              (F.col("__min_h").cast("decimal(20,0)") * F.lit(1000)).cast("decimal(20,0)"), 2).alias("avg_speed"),
     )
 
 
