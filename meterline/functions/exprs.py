@@ -96,13 +96,16 @@ def cents_to_decimal(c: Column, precision: int = 22) -> Column:
     return (c.cast("decimal(20,0)") / F.lit(100)).cast(f"decimal({precision},2)")
 
 
-def _as_decimal(c: Column) -> Column:
-    return c.cast("decimal(20,0)")
-
-
 def pct(num: Column, den: Column, scale: int | None = 2) -> Column:
-    """``100 * num / den`` for counts, rounded half-up; NULL when den is 0."""
-    return ratio(_as_decimal(num) * F.lit(100), _as_decimal(den), scale)
+    """``100 * num / den`` for counts, rounded half-up; NULL when den is 0.
+
+    The rounding is decided in long arithmetic (exact for any count below
+    about 9e14 at 2 decimals), not on a quotient already rounded elsewhere.
+    """
+    if scale is None:
+        return F.try_divide(F.lit(100.0) * num.cast("double"), den.cast("double"))
+    unit = 10 ** scale
+    return div_half_up(num.cast("long") * F.lit(100 * unit), den.cast("long")).cast("double") / F.lit(float(unit))
 
 
 def decode(c: str | Column, mapping: Mapping, default: str | None) -> Column:

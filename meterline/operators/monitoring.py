@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.exprs import boundary_diff, pct
+from meterline.functions.exprs import boundary_diff, div_half_up, pct
 from meterline.operators.reports import ranked_top
 from meterline.operators.staging import ntz_literal
 
@@ -71,14 +71,15 @@ def queries_health(history: DataFrame, as_of: dt.datetime, days: int = 7) -> Dat
     recent = history.filter(_since("start_time", as_of, days))
     agg = recent.agg(F.count(F.lit(1)).alias("n"),
                      F.count_if(F.col("execution_status") == "FAIL").alias("failed"),
-                     F.sum(F.col("total_elapsed_time").cast("decimal(30,0)")).alias("ms"),
+                     F.sum("total_elapsed_time").alias("ms"),
                      F.max("total_elapsed_time").alias("max_ms"))
     return agg.select(
         F.col("n").cast("bigint").alias("total_queries"),
         F.col("failed").cast("bigint").alias("failed_queries"),
         pct(F.col("failed"), F.col("n")).alias("fail_rate_pct"),
-        F.round(F.try_divide(F.col("ms"), F.col("n").cast("decimal(20,0)") * F.lit(1000)), 2)
-        .cast("double").alias("avg_duration_s"),
+        # hundredths of a second = sum_ms / (10 n), rounded half-up on exact integers
+        (div_half_up(F.col("ms").cast("long"), F.col("n") * F.lit(10)).cast("double") / F.lit(100.0))
+        .alias("avg_duration_s"),
         _seconds(F.col("max_ms")).alias("max_duration_s"))
 
 
@@ -110,7 +111,10 @@ def storage_usage(storage: DataFrame, as_of: dt.datetime, days: int = 30) -> Dat
     cutoff = as_of.date() - dt.timedelta(days=days)
 
     def gb(c: str) -> Column:
-        return F.round(F.col(c).cast("decimal(30,0)") / F.lit(BYTES_PER_GB), 3).cast("double")
+        # Thousandths of a GB with narrow decimal types, so the quotient keeps 11
+        # decimals: enough to place bytes / 2^30 exactly against a rounding tie.
+        thousandths = (F.col(c).cast("decimal(20,0)") * F.lit(1000)).cast("decimal(23,0)")
+        return F.round(thousandths / F.lit(BYTES_PER_GB), 0).cast("double") / F.lit(1000.0)
 
     return (storage.filter(F.col("usage_date") > F.lit(cutoff))
             .select("usage_date", gb("storage_bytes").alias("storage_gb"),
