@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,13 +77,18 @@ def file_month(path: str) -> str:
     return name[len("yellow_tripdata_"):len("yellow_tripdata_") + 7]
 
 
-def file_schemas(spark: SparkSession, paths: Sequence[str]) -> dict[str, list[tuple[str, str]]]:
+def file_schemas(spark: SparkSession, paths: Sequence[str],
+                 max_parallel: int = 16) -> dict[str, list[tuple[str, str]]]:
     """Column names and types of each file, read from the Parquet footers.
 
-    One footer read per file: the driver touches metadata only, never rows.
+    One footer read per file, several at a time: the driver touches metadata
+    only, never rows.
     """
-    return {p: [(f.name, f.dataType.simpleString()) for f in spark.read.parquet(p).schema.fields]
-            for p in paths}
+    def schema_of(path: str) -> list[tuple[str, str]]:
+        return [(f.name, f.dataType.simpleString()) for f in spark.read.parquet(path).schema.fields]
+
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(paths)))) as pool:
+        return dict(zip(paths, pool.map(schema_of, paths)))
 
 
 def canonical_names(schemas: dict[str, list[tuple[str, str]]]) -> dict[str, str]:
