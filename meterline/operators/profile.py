@@ -25,11 +25,15 @@ MONTH_PATTERN = r"(\d{4}-\d{2})"
 
 
 def _long_counts(agg_row: DataFrame, names: Sequence[str], label: str, value: str) -> DataFrame:
-    """Turn a one-row aggregate with columns c0..cN into rows (label, value, order)."""
-    return agg_row.select(F.explode(F.array(*[
+    """One row per name from a one-row aggregate holding counts ``c0..cN``.
+
+    Columns of the aggregate named ``__...`` (totals) are carried along.
+    """
+    carried = [c for c in agg_row.columns if c.startswith("__")]
+    rows = F.explode(F.array(*[
         F.struct(F.lit(n).alias(label), F.col(f"c{i}").alias(value), F.lit(i).alias("__ord"))
-        for i, n in enumerate(names)])).alias("r"), "*").select("r.*", *[
-            c for c in agg_row.columns if c.startswith("__")])
+        for i, n in enumerate(names)]))
+    return agg_row.select(rows.alias("r"), *carried).select("r.*", *carried)
 
 
 # Per source ---------------------------------------------------------------------
@@ -282,6 +286,9 @@ def temporal_volume(df: DataFrame) -> DataFrame:
 
 QUARTILES = (0.25, 0.5, 0.75)
 
+DESCRIBE_SCHEMA = ("column_name string, count bigint, null_count bigint, mean double, std double, "
+                   "min double, q25 double, q50 double, q75 double, max double")
+
 
 def _long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(F.explode(F.array(*[
@@ -325,10 +332,6 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] = tuple(DESCRIBED_COLUMN
     return spark.createDataFrame(rows, DESCRIBE_SCHEMA)
 
 
-DESCRIBE_SCHEMA = ("column_name string, count bigint, null_count bigint, mean double, std double, "
-                   "min double, q25 double, q50 double, q75 double, max double")
-
-
 # Histograms -----------------------------------------------------------------
 
 def histogram(df: DataFrame, ranges: Mapping[str, tuple[float, float]], bins: int = 60) -> DataFrame:
