@@ -1,4 +1,4 @@
-"""Small hand-built raw trip rows for unit tests."""
+"""Small hand-built raw trip rows for unit tests (made-up trips, not real records)."""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Boundary cases of the cleaning rules, the metrics and the profiles, worked out by hand."""
+"""Boundary cases of the cleaning rules, the metrics and the profiles, worked out by hand.
+
+All trips here are made up for the tests.
+"""
 
 from __future__ import annotations
 

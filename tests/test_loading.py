@@ -113,6 +113,7 @@ def test_landing_audit(spark):
 
 def test_zone_csv_keeps_text(spark, scratch):
     path = os.path.join(scratch, "zones.csv")
+    # a made-up three-zone seed
     with open(path, "w", encoding="utf-8", newline="") as f:
         f.write('"LocationID","Borough","Zone","service_zone"\r\n"1","EWR","Newark Airport","EWR"\r\n'
                 '"2","Queens","Jamaica Bay / Côte","Boro Zone"\r\n"265","N/A","Outside of NYC","N/A"\r\n')
