@@ -1,8 +1,9 @@
 """The fifteen-row development sample: which rows survive and what the marts hold.
 
-The rows are made-up development trips. Expected values were worked out by hand from the cleaning and enrichment
-rules. Ten rows are clean, four are dirty, and the NULL-passenger row is kept
-because staging imputes the passenger count instead of dropping the row.
+The rows are made-up development trips. Expected values were worked out by
+hand from the cleaning and enrichment rules. Ten rows are clean, four are
+dirty, and the NULL-passenger row is kept because staging imputes the
+passenger count instead of dropping the row.
 """
 
 from __future__ import annotations
