@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import line_dedup, mixing, near_dedup, packing, quality_rules
+from meterline.llm import embedding_dedup, line_dedup, mixing, near_dedup, packing, ppm_scoring, quality_rules, substring_dedup, warc
+from meterline.session import work_root
 from meterline.sources.tables import read_table
 
 
@@ -38,3 +40,34 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def line_deduplicated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the runs of lines that an earlier one has."""
     return line_dedup.dedup_lines(read_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What removing every 50-word passage of an earlier document leaves of each one."""
+    rows = substring_dedup.remove_repeats(read_table(spark, tables_dir, "documents"), width=50)
+    return rows.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "spans")
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of at least 0.98."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"), threshold=0.98)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as the archives written for it return it."""
+    folder = f"{work_root(spark)}/warc-{uuid.uuid4().hex}"
+    warc.write_pages(read_table(spark, tables_dir, "pages"), folder, date="2025-01-01T00:00:00Z")
+    captures = warc.read_captures(spark, folder).select(
+        warc.metadata_field("page-id").alias("page_id"),
+        F.coalesce("response.payload_bytes", warc.metadata_field("payload-length")).alias("payload_bytes"),
+        F.coalesce("response.payload_sha1", F.substring("response.payload_digest", 6, 40)).alias("payload_digest"),
+        F.col("response.record_type").alias("record_type"), "response.record_id", F.col("response.refers_to").alias("origin"))
+    origins = captures.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), F.col("record_id").alias("origin"))
+    return captures.drop("record_id").join(origins, "origin", "left").drop("origin")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability under a model that a seventh of the documents are held out of."""
+    documents = read_table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    return ppm_scoring.score(documents, held_out)
