@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.llm import embedding_dedup, line_dedup, mixing, near_dedup, packing, ppm_scoring, quality_rules, substring_dedup, warc
+from meterline.llm.components import settle
 from meterline.session import work_root
 from meterline.sources.tables import read_table
 
@@ -57,11 +58,11 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page as the archives written for it return it."""
     folder = f"{work_root(spark)}/warc-{uuid.uuid4().hex}"
     warc.write_pages(read_table(spark, tables_dir, "pages"), folder, date="2025-01-01T00:00:00Z")
-    captures = warc.read_captures(spark, folder).select(
+    captures = settle(warc.read_captures(spark, folder).select(
         warc.metadata_field("page-id").alias("page_id"),
         F.coalesce("response.payload_bytes", warc.metadata_field("payload-length")).alias("payload_bytes"),
         F.coalesce("response.payload_sha1", F.substring("response.payload_digest", 6, 40)).alias("payload_digest"),
-        F.col("response.record_type").alias("record_type"), "response.record_id", F.col("response.refers_to").alias("origin"))
+        F.col("response.record_type").alias("record_type"), "response.record_id", F.col("response.refers_to").alias("origin")))
     origins = captures.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), F.col("record_id").alias("origin"))
     return captures.drop("record_id").join(origins, "origin", "left").drop("origin")
 

@@ -134,9 +134,12 @@ def read_captures(spark: SparkSession, folder: str) -> DataFrame:
     """
     records = read_records(spark, folder)
     whole = F.struct(*records.columns)
-    main = records.where(F.col("record_type").isin("response", "revisit")).select("record_id", "target_uri", whole.alias("response"))
-    parts = [records.where(F.col("record_type") == kind).select(F.col("concurrent_to").alias("record_id"), whole.alias(kind)) for kind in ("request", "metadata")]
-    return main.join(parts[0], "record_id", "left").join(parts[1], "record_id", "left").select("target_uri", "response", "request", "metadata")
+    main = F.col("record_type").isin("response", "revisit")
+    # One exchange joins the records, on the id that a capture's other records name.
+    parts = {"response": main, "request": F.col("record_type") == "request", "metadata": F.col("record_type") == "metadata"}
+    return (records.groupBy(F.when(main, F.col("record_id")).otherwise(F.col("concurrent_to")).alias("capture"))
+            .agg(*[F.first(F.when(kind, whole), ignorenulls=True).alias(name) for name, kind in parts.items()])
+            .where("response is not null").select("response.target_uri", *parts))
 
 
 def metadata_field(name: str) -> Column:
