@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +33,15 @@ from meterline.llm.text_arrays import Texts, text_chunks
 
 END_ID = 1
 SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-_KNOWN_WORDS = 500_000
+_KNOWN_WORDS = 1_000_000
 
 
 class WordTokenizer:
-    """Tokenizes each distinct word once; for tokenizers that drop white space between words."""
+    """Tokenizes each distinct word once.
+
+    For tokenizers that ignore case, drop white space, and never join letters
+    with a comma or full stop.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
@@ -51,8 +56,11 @@ class WordTokenizer:
         new = [k for k, h in enumerate(keys) if h not in self.known]
         data, start, end = texts.data.tobytes(), texts.start[first].tolist(), texts.end[first].tolist()
         words = [data[start[k]:end[k]].decode() for k in new]
-        for k, found in zip(new, self.tokenizer.encode_batch(words, add_special_tokens=False)):
-            self.known[keys[k]] = np.array(found.ids, np.uint32).tobytes()
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        packed, at = np.fromiter(chain.from_iterable(found), np.uint32).tobytes(), 0
+        for k, ids in zip(new, found):
+            self.known[keys[k]] = packed[at:at + 4 * len(ids)]
+            at += 4 * len(ids)
         parts = [self.known[h] for h in keys]
         flat = np.frombuffer(b"".join(parts), np.uint32)
         sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
@@ -133,7 +141,7 @@ def pack(documents: DataFrame, tokenizer_file: str, size: int = 2048, key: str =
         def batch(rows: list[tuple]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*rows)], names=names)
 
-        for part, texts in text_chunks(batches):
+        for part, texts in text_chunks(batches, fold_case=True, split_stops=True):
             rows = []
             for doc_id, ids in zip(part.column("doc_id").to_pylist(), tokenizer.ids(texts)):
                 rows += packer.add(doc_id, np.append(ids, np.uint32(END_ID)))

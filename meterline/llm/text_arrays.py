@@ -22,6 +22,9 @@ CHUNK_BYTES = 2 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_KINDS = np.zeros(256, np.int8)
+_KINDS[[c for c in range(128) if chr(c).isalpha()]] = 1
+_KINDS[list(b".,")] = 2
 _BASE = 0x9E3779B97F4A7C15 | 5
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 2**64 - 1, 256, np.uint64)
 _LOWER_VALUES = _BYTE_VALUES.copy()
@@ -68,6 +71,7 @@ class Texts:
     data: np.ndarray
     offsets: np.ndarray
     fold_case: bool = False
+    split_stops: bool = False  # also end words between an ASCII letter and a comma or full stop
 
     @cached_property
     def _bounds(self) -> tuple[np.ndarray, np.ndarray]:
@@ -80,6 +84,9 @@ class Texts:
         # A word also ends where its text does.
         edges = self.offsets[(self.offsets > 0) & (self.offsets < len(inside))]
         cut = edges[inside[edges] & inside[edges - 1]]
+        if self.split_stops:
+            kind = _KINDS[self.data]
+            cut = np.union1d(cut, np.flatnonzero(kind[1:] + kind[:-1] == 3) + 1)
         opens[cut] = True
         closes[cut - 1] = True
         return np.flatnonzero(opens), np.flatnonzero(closes) + 1
@@ -138,7 +145,7 @@ def covered(start: np.ndarray, width: int, n: int) -> np.ndarray:
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], text: str = "text", fold_case: bool = False,
-                most: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+                split_stops: bool = False, most: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """Slices of the batches whose texts hold `most` bytes together, or one longer text."""
     for batch in batches:
         column = pc.fill_null(batch.column(text).cast(pa.large_string()), "")
@@ -150,5 +157,5 @@ def text_chunks(batches: Iterable[pa.RecordBatch], text: str = "text", fold_case
             part = column.slice(at, to - at)
             offsets = np.frombuffer(part.buffers()[1], np.int64)[part.offset:part.offset + len(part) + 1]
             data = np.frombuffer(part.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
-            yield batch.slice(at, to - at), Texts(data, offsets - offsets[0], fold_case)
+            yield batch.slice(at, to - at), Texts(data, offsets - offsets[0], fold_case, split_stops)
             at = to
