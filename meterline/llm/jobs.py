@@ -9,7 +9,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import embedding_dedup, line_dedup, mixing, near_dedup, packing, ppm_scoring, quality_rules, substring_dedup, warc
+from meterline.llm import byte_dedup, embedding_dedup, line_dedup, mixing, near_dedup, packing, ppm_scoring, quality_rules, substring_dedup, warc
 from meterline.llm.components import settle
 from meterline.session import work_root
 from meterline.sources.tables import read_table
@@ -72,3 +72,9 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     return ppm_scoring.score(documents, held_out)
+
+
+def documents_without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What removing every 50-byte string of an earlier document leaves of each one."""
+    rows = byte_dedup.remove_repeated_bytes(read_table(spark, tables_dir, "documents"), width=50)
+    return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("content", 256).alias("kept_sha256"))

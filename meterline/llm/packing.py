@@ -49,7 +49,9 @@ class WordTokenizer:
 
     def ids(self, texts: Texts) -> Iterator[np.ndarray]:
         """Each text's token ids."""
-        hashes, first, word = np.unique(texts.word_hashes, return_index=True, return_inverse=True)
+        hashes, word = np.unique(texts.word_hashes, return_inverse=True)
+        first = np.zeros(len(hashes), np.int64)
+        first[word] = np.arange(len(word))  # any place of the word will do
         keys = hashes.tolist()
         if len(self.known) > _KNOWN_WORDS:
             self.known.clear()

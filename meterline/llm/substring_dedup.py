@@ -18,7 +18,7 @@ columns are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import compress
 
 import numpy as np
@@ -27,9 +27,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.text_arrays import covered, text_chunks
+from meterline.llm.text_arrays import Texts, covered, text_chunks
 
-BUCKET_BYTES = 16 << 20
+BUCKET_WINDOWS = 2_000_000
 _LAST = np.iinfo(np.int64).max
 _PACKED = "bucket long, ids binary, counts binary, hashes binary"
 
@@ -65,17 +65,26 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
                                       names=["bucket", "ids", "counts", "hashes"])
 
 
-def repeated_windows(documents: DataFrame, width: int) -> DataFrame:
-    """(doc_id, hashes): windows of each document that also start in one with a smaller id."""
+def word_windows(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the hash of every window of words."""
+    start, hashes = texts.windows(width)
+    return texts.text_of_word[start], hashes
+
+
+def repeated_windows(documents: DataFrame, width: int, windows: Callable = word_windows, bytes_each: int = 7) -> DataFrame:
+    """(doc_id, hashes): windows of each document that also start in one with a smaller id.
+
+    bytes_each: about how many bytes of text there are to a window.
+    """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = size // BUCKET_BYTES + 1
+    n_buckets = size // bytes_each // BUCKET_WINDOWS + 1
 
     def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_chunks(batches):
-            start, hashes = texts.windows(width)
-            if not len(start):
+            owner, hashes = windows(texts, width)
+            if not len(owner):
                 continue
-            ids, hashes, later = split_repeats(owner_ids(batch.column("doc_id"))[texts.text_of_word[start]], hashes)
+            ids, hashes, later = split_repeats(owner_ids(batch.column("doc_id"))[owner], hashes)
             buckets = ((hashes >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)).astype(np.int64)
             buckets[later] = -1 - ids[later] % n_buckets  # settled here, only to be passed on
             yield _batch(list(packed_rows(buckets, ids, hashes)))
@@ -95,6 +104,19 @@ def repeated_windows(documents: DataFrame, width: int) -> DataFrame:
     return documents.mapInArrow(spread, _PACKED).groupBy("bucket").applyInArrow(count, "doc_id long, hashes binary")
 
 
+def with_repeats(documents: DataFrame, repeats: DataFrame) -> DataFrame:
+    """The documents with an array column `hashes` of packed repeated windows, or null."""
+    repeats = repeats.groupBy(F.col("doc_id").alias("of")).agg(F.collect_list("hashes").alias("hashes"))
+    return documents.join(repeats, F.coalesce("doc_id", F.lit(int(_LAST))) == F.col("of"), "left").drop("of")
+
+
+def removed_runs(hashes: np.ndarray, repeats: list[bytes], width: int, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of a document's n units go, and the (from, to) of each run of them."""
+    again = np.isin(hashes, np.frombuffer(b"".join(repeats), np.uint64))
+    gone = covered(np.flatnonzero(again), width, n)
+    return gone, np.flatnonzero(np.diff(np.concatenate([[0], gone, [0]]))).reshape(-1, 2)
+
+
 def remove_repeats(documents: DataFrame, width: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: doc_id, text, n_words, n_removed, spans.
 
@@ -102,8 +124,7 @@ def remove_repeats(documents: DataFrame, width: int = 50, key: str = "doc_id", t
     positions of the removed runs, `to` not included.
     """
     documents = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    repeats = repeated_windows(documents, width).groupBy(F.col("doc_id").alias("of")).agg(F.collect_list("hashes").alias("hashes"))
-    joined = documents.join(repeats, F.coalesce("doc_id", F.lit(int(_LAST))) == F.col("of"), "left").drop("of")
+    joined = with_repeats(documents, repeated_windows(documents, width))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_chunks(batches):
@@ -115,11 +136,8 @@ def remove_repeats(documents: DataFrame, width: int = 50, key: str = "doc_id", t
                 words = data[texts.offsets[i]:texts.offsets[i + 1]].split()
                 runs = []
                 if blobs:
-                    own = slice(first[i], first[i + 1])
-                    again = np.isin(hashes[own], np.frombuffer(b"".join(blobs), np.uint64))
-                    gone = covered(start[own][again] - texts.first[i], width, len(words))
-                    edges = np.flatnonzero(np.diff(np.concatenate([[0], gone, [0]])))
-                    runs = [{"from": int(a), "to": int(b)} for a, b in edges.reshape(-1, 2)]
+                    gone, edges = removed_runs(hashes[first[i]:first[i + 1]], blobs, width, len(words))
+                    runs = [{"from": int(a), "to": int(b)} for a, b in edges]
                     words = list(compress(words, ~gone))
                 kept.append(b" ".join(words))
                 removed.append(int(texts.n_words[i]) - len(words))
