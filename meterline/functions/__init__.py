@@ -4,9 +4,9 @@ from meterline.functions.exprs import (
     boundary_diff, bucketize, cents, count_where, decode, div_half_up, elapsed_seconds, micro_units, passes,
     pct, ratio, resolve_column,
 )
-from meterline.functions.joins import dimension_join, fits_broadcast
+from meterline.functions.joins import dimension_join
 
 __all__ = [
     "boundary_diff", "bucketize", "cents", "count_where", "decode", "div_half_up", "elapsed_seconds",
-    "micro_units", "passes", "pct", "ratio", "resolve_column", "dimension_join", "fits_broadcast",
+    "micro_units", "passes", "pct", "ratio", "resolve_column", "dimension_join",
 ]

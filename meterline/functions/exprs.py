@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 # units counted with floor semantics for every later timestamp, which turns
 # "boundaries crossed" into a difference of two integers.
 _ANCHOR = "TIMESTAMP_NTZ'0001-01-01 00:00:00'"
+_UNIT_SECONDS = {"SECOND": 1, "MINUTE": 60, "HOUR": 3600}
 
 
 def col_of(c: str | Column) -> Column:
@@ -28,14 +29,14 @@ def boundary_diff(unit: str, start: str | Column, end: str | Column) -> Column:
     wall-clock values, so it is independent of the session time zone and of
     daylight-saving changes.
     """
-    anchor = F.expr(_ANCHOR)
-    return (F.timestamp_diff(unit, anchor, col_of(end))
-            - F.timestamp_diff(unit, anchor, col_of(start)))
+    seconds, anchor = F.lit(_UNIT_SECONDS[unit]), F.expr(_ANCHOR)
+    return idiv(elapsed_seconds(anchor, end), seconds) - idiv(elapsed_seconds(anchor, start), seconds)
 
 
 def elapsed_seconds(start: str | Column, end: str | Column) -> Column:
     """Whole elapsed seconds from start to end, truncated toward zero."""
-    return F.timestamp_diff("SECOND", col_of(start), col_of(end))
+    # Subtracting wall-clock values gives an interval without any time zone.
+    return (col_of(end) - col_of(start)).cast("interval second").cast("bigint")
 
 
 def ratio(num: Column, den: Column, scale: int | None = None) -> Column:

@@ -1,35 +1,17 @@
-"""Dimension joins with a checked broadcast.
-
-A dimension is broadcast only after its row count is proven to be under a
-bound; beyond it the join falls back to a shuffle join that Spark (with AQE)
-plans on its own. The check reads at most ``max_rows + 1`` rows, so it stays
-cheap even when the "dimension" turns out to be large.
-"""
+"""Joins of facts to a dimension."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest dimension broadcast to every executor. A 265-row zone lookup is far
-# below it; a few hundred thousand narrow rows still fit comfortably.
-DEFAULT_MAX_BROADCAST_ROWS = 200_000
-
-
-def fits_broadcast(dim: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
-    """True when ``dim`` has at most ``max_rows`` rows."""
-    return dim.limit(max_rows + 1).count() <= max_rows
 
 
-def dimension_join(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-                   how: str = "left", max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+def dimension_join(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "left") -> DataFrame:
     """Join ``facts`` to ``dim`` on ``fact_key = dim_key``, dropping ``dim_key``.
 
-    Broadcasts ``dim`` when it is proven small, else leaves the strategy to Spark.
+    Spark broadcasts the dimension if its size in bytes is within
+    ``spark.sql.autoBroadcastJoinThreshold`` and shuffles both sides otherwise.
     """
-    right = F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
-    cond = facts[fact_key] == right[dim_key]
-    joined = facts.join(right, cond, how)
+    joined = facts.join(dim, facts[fact_key] == dim[dim_key], how)
     if how in ("left_anti", "left_semi", "anti", "semi", "leftanti", "leftsemi"):
         return joined
-    return joined.drop(right[dim_key])
+    return joined.drop(dim[dim_key])

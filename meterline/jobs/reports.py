@@ -18,7 +18,7 @@ def _zones(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cleaning_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.cleaning_yield(read_raw_trips(spark, tables_dir), enriched(spark, tables_dir))
+    return reports.cleaning_yield(read_raw_trips(spark, tables_dir))
 
 
 def global_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:

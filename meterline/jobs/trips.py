@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.labels import ACCEPTED_PAYMENT_TYPES, ACCEPTED_RATE_CODES, ACCEPTED_VENDORS
 from meterline.operators import enrich, marts, quality, staging
-from meterline.session import work_root
+from meterline.session import warehouse_root
 from meterline.sources.sinks import materialize_table, materialize_view
 from meterline.sources.tables import read_raw_trips, read_zones
 
@@ -35,7 +35,7 @@ def staging_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enriched_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched trips, rebuilt in full as a new table version partitioned by pickup month."""
-    table, _ = materialize_table(enrich.with_month_partition(enriched(spark, tables_dir)), work_root(spark),
+    table, _ = materialize_table(enrich.with_month_partition(enriched(spark, tables_dir)), warehouse_root(spark, tables_dir),
                                  "int", "int_trip_metrics", partition_by=[enrich.MONTH_PARTITION])
     return enrich.without_month_partition(table)
 
@@ -43,28 +43,28 @@ def enriched_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily mart, rebuilt in full."""
     mart = marts.daily_summary(enriched(spark, tables_dir))
-    table, _ = materialize_table(mart, work_root(spark), "final", "daily_summary")
+    table, _ = materialize_table(mart, warehouse_root(spark, tables_dir), "final", "daily_summary")
     return table
 
 
 def hourly_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hourly mart, rebuilt in full."""
     mart = marts.hourly_patterns(enriched(spark, tables_dir))
-    table, _ = materialize_table(mart, work_root(spark), "final", "hourly_patterns")
+    table, _ = materialize_table(mart, warehouse_root(spark, tables_dir), "final", "hourly_patterns")
     return table
 
 
 def zone_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The zone mart, rebuilt in full."""
     mart = marts.zone_analysis(enriched(spark, tables_dir), read_zones(spark, tables_dir))
-    table, _ = materialize_table(mart, work_root(spark), "final", "zone_analysis")
+    table, _ = materialize_table(mart, warehouse_root(spark, tables_dir), "final", "zone_analysis")
     return table
 
 
 def rejected_trips_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw trips staging drops, with their failed rules, written beside staging."""
     rejected = staging.rejected_trips(read_raw_trips(spark, tables_dir))
-    table, _ = materialize_table(rejected, work_root(spark), "staging", "rejected_trips")
+    table, _ = materialize_table(rejected, warehouse_root(spark, tables_dir), "staging", "rejected_trips")
     return table
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.exprs import MICRO, cents, cents_to_decimal, long_ratio, micro_units, ratio
-from meterline.functions.joins import DEFAULT_MAX_BROADCAST_ROWS, dimension_join
+from meterline.functions.joins import dimension_join
 
 # Sums are taken over longs (millionths of a mile, cents, hundredths of a
 # minute): exact, cheap, and far from overflow for any realistic group (a
@@ -80,8 +80,7 @@ def zone_totals(trips: DataFrame) -> DataFrame:
                  F.sum(cents("total_amount")).alias("__rev_c")))
 
 
-def zone_lookup_join(df: DataFrame, zones: DataFrame, key: str = "pu_location_id",
-                     max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+def zone_lookup_join(df: DataFrame, zones: DataFrame, key: str = "pu_location_id") -> DataFrame:
     """Left join adding ``borough``, ``zone`` and ``service_zone`` by zone id.
 
     An id missing from the lookup keeps its row with NULL names.
@@ -89,7 +88,7 @@ def zone_lookup_join(df: DataFrame, zones: DataFrame, key: str = "pu_location_id
     dim = zones.select(F.col("LocationID").cast("bigint").alias("__zone_id"),
                        F.col("Borough").alias("borough"), F.col("Zone").alias("zone"),
                        F.col("service_zone").alias("service_zone"))
-    return dimension_join(df, dim, key, "__zone_id", "left", max_rows)
+    return dimension_join(df, dim, key, "__zone_id", "left")
 
 
 def zone_analysis(trips: DataFrame, zones: DataFrame) -> DataFrame:

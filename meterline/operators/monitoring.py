@@ -188,24 +188,3 @@ def freshness_report(raw: DataFrame, trips: DataFrame, as_of: dt.datetime) -> Da
         boundary_diff("HOUR", F.col("last_load_at"), checked).cast("bigint").alias("hours_since_last_load"),
         *[F.col(n).cast("bigint").alias(n) for n in names],
         checked.alias("checked_at"))
-
-
-def load_freshness(raw: DataFrame, layers: dict[str, DataFrame], as_of: dt.datetime) -> DataFrame:
-    """Last load time, clock hours since it, and row counts of the given layers.
-
-    ``layers`` maps output column names to tables. All counts come from one
-    aggregation over a tagged union, so each table is scanned once.
-    """
-    parts = raw.select(F.lit("raw_rows").alias("__t"), F.col("loaded_at").alias("__l"))
-    for name, df in layers.items():
-        parts = parts.unionByName(df.select(F.lit(name).alias("__t"),
-                                            F.lit(None).cast("timestamp_ntz").alias("__l")))
-    names = ["raw_rows", *layers]
-    agg = parts.agg(F.max("__l").alias("last_load_at"),
-                    *[F.count_if(F.col("__t") == n).alias(n) for n in names])
-    checked = ntz_literal(as_of)
-    return agg.select(
-        "last_load_at",
-        boundary_diff("HOUR", F.col("last_load_at"), checked).cast("bigint").alias("hours_since_last_load"),
-        *[F.col(n).cast("bigint").alias(n) for n in names],
-        checked.alias("checked_at"))

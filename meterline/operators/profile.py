@@ -339,7 +339,7 @@ def histogram(df: DataFrame, ranges: Mapping[str, tuple[float, float]], bins: in
 
     Values outside ``[lo, hi]`` or NULL are dropped. The bins span the kept
     values' min to max, the last bin closed; all bins are returned, empty ones
-    with 0. When min equals max every kept value is in bin 1.
+    with 0, and without bounds if the column has no kept value. When min equals max every kept value is in bin 1.
     """
     names = list(ranges)
     long = df.select(F.explode(F.array(*[
@@ -357,8 +357,9 @@ def histogram(df: DataFrame, ranges: Mapping[str, tuple[float, float]], bins: in
     binned = (kept.join(F.broadcast(bounds), "column_name")
               .withColumn("bin", F.when(F.col("w") == 0, F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins))))
               .groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("row_count")))
-    # The grid of output bins is derived from the parameter, not from the data.
-    grid = bounds.select("*", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    # The grid of output bins comes from the parameters: a column without kept values has all of them.
+    columns = df.sparkSession.createDataFrame([(n,) for n in names], "column_name string")
+    grid = columns.join(bounds, "column_name", "left").select("*", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     order = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(n), F.lit(i))])
     out = grid.join(binned, ["column_name", "bin"], "left")
     return (out.select("column_name", "bin",

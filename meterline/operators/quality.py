@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.exprs import passes
-from meterline.functions.joins import fits_broadcast
 from meterline.functions.labels import (
     ACCEPTED_PAYMENT_TYPES, ACCEPTED_RATE_CODES, ACCEPTED_SERVICE_ZONES, ACCEPTED_VENDORS,
 )
@@ -72,7 +71,6 @@ def check_expression(df: DataFrame, expression: str | Column) -> DataFrame:
 def check_relationships(child: DataFrame, col: str, parent: DataFrame, field_name: str) -> DataFrame:
     """Child rows whose non-NULL key has no parent row."""
     keys = parent.select(F.col(field_name).cast("bigint").alias("__parent_key")).distinct()
-    keys = F.broadcast(keys) if fits_broadcast(keys) else keys
     present = child.filter(F.col(col).isNotNull())
     return present.join(keys, present[col].cast("bigint") == keys["__parent_key"], "left_anti")
 

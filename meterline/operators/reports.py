@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.exprs import cents, cents_to_decimal, pct
+from meterline.functions.exprs import cents, cents_to_decimal, count_where, pct
 from meterline.functions.joins import dimension_join
 from meterline.functions.labels import UNKNOWN_BOROUGHS
 from meterline.operators.enrich import is_weekend
+from meterline.operators.staging import keep_all, staging_rules
 
 
 def _mean(sum_col, count_col):
@@ -32,12 +33,9 @@ def ranked_top(df: DataFrame, k: int | None, order: list, rank_col: str = "rank"
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def cleaning_yield(raw: DataFrame, clean: DataFrame) -> DataFrame:
-    """Raw and cleaned row counts, rows removed and their share, in one pass."""
-    both = (raw.select(F.lit(True).alias("__is_raw"))
-            .unionByName(clean.select(F.lit(False).alias("__is_raw"))))
-    counts = both.agg(F.count_if(F.col("__is_raw")).alias("raw_rows"),
-                      F.count_if(~F.col("__is_raw")).alias("clean_rows"))
+def cleaning_yield(raw: DataFrame) -> DataFrame:
+    """Raw rows, rows that pass every cleaning rule, rows removed and their share, in one pass."""
+    counts = raw.agg(F.count(F.lit(1)).alias("raw_rows"), count_where(keep_all(staging_rules())).alias("clean_rows"))
     return counts.select(
         F.col("raw_rows").cast("bigint"), F.col("clean_rows").cast("bigint"),
         (F.col("raw_rows") - F.col("clean_rows")).cast("bigint").alias("removed_rows"),
@@ -119,16 +117,14 @@ def with_total_share(grouped: DataFrame, count_col: str, share_col: str,
                      scale_pct: bool = False, scale: int | None = 2) -> DataFrame:
     """Add each group's share of the total count.
 
-    The total is the sum of the grouped counts, computed as a one-row aggregate
-    and joined on a constant key with a broadcast (a single row).
+    The total is a window over the few grouped rows, so the input is read once.
     """
-    total = grouped.agg(F.sum(count_col).alias("__total")).withColumn("__k", F.lit(1))
-    joined = grouped.withColumn("__k", F.lit(1)).join(F.broadcast(total), "__k")
+    joined = grouped.withColumn("__total", F.sum(count_col).over(Window.partitionBy()))
     if scale_pct:
         share = pct(F.col(count_col), F.col("__total"), scale)
     else:
         share = F.try_divide(F.col(count_col).cast("double"), F.col("__total").cast("double"))
-    return joined.withColumn(share_col, share).drop("__k", "__total")
+    return joined.withColumn(share_col, share).drop("__total")
 
 
 def payment_mix(trips: DataFrame) -> DataFrame:

@@ -144,8 +144,7 @@ def rejected_trips(raw: DataFrame, rules: Mapping[str, Column] | None = None) ->
     failed = F.filter(
         F.array(*[F.when(~passes(rule), F.lit(name)) for name, rule in rules.items()]),
         lambda x: x.isNotNull())
-    return (raw.withColumn("reasons", failed)
-            .filter(F.size("reasons") > 0))
+    return raw.filter(~passes(keep_all(rules))).withColumn("reasons", failed)
 
 
 def rejection_reasons(raw: DataFrame, rules: Mapping[str, Column] | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.operators import enrich, marts, quality, staging
-from meterline.session import work_root
+from meterline.session import warehouse_root, work_root
 from meterline.sources.sinks import materialize_view, new_version_path, publish_version, write_version
 from meterline.sources.tables import read_raw_trips, read_zones
 
@@ -92,7 +92,7 @@ def run_build(raw: DataFrame, zones: DataFrame, root: str,
 
 def build_trip_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the checked build over ``taxi_trips`` and ``taxi_zones``; one report row per layer."""
-    report, _ = run_build(read_raw_trips(spark, tables_dir), read_zones(spark, tables_dir), work_root(spark))
+    report, _ = run_build(read_raw_trips(spark, tables_dir), read_zones(spark, tables_dir), warehouse_root(spark, tables_dir))
     return report
 
 

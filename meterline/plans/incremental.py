@@ -54,3 +54,20 @@ def rebuild_marts(enriched: DataFrame, zones: DataFrame, root: str) -> dict[str,
                      ("zone_analysis", marts.zone_analysis(enriched, zones))):
         built[name], _ = materialize_table(df, root, "final", name)
     return built
+
+
+MART_ROWS = {"trip_count": ("trip_count", "total_trips"), "avg_distance": ("avg_distance",), "avg_revenue": ("avg_revenue", "avg_revenue_per_trip"),
+             "total_revenue": ("total_revenue",), "avg_tip": ("avg_tip",), "avg_speed": ("avg_speed",)}
+
+
+def mart_rows(built: dict[str, DataFrame]) -> DataFrame:
+    """The rows of the three marts under common columns, each with its mart's name and its key as text."""
+    types = {"trip_count": "bigint", "total_revenue": "decimal(22,2)"}
+    parts = []
+    for (name, df), key in zip(built.items(), ("trip_date", "pickup_hour", "pu_location_id")):
+        given = {c: next((n for n in names if n in df.columns), None) for c, names in MART_ROWS.items()}
+        text = {c: c if c in df.columns else None for c in ("borough", "zone", "service_zone")}
+        parts.append(df.select(F.lit(name).alias("mart"), F.col(key).cast("string").alias("grain"),
+                               *[(F.col(n) if n else F.lit(None)).cast("string").alias(c) for c, n in text.items()],
+                               *[(F.col(n) if n else F.lit(None)).cast(types.get(c, "double")).alias(c) for c, n in given.items()]))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -8,6 +8,7 @@ has no such folder (a local run or a test) does :func:`work_root` create one.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -39,8 +40,17 @@ def build_session(master: str = "local[*]", app_name: str = "meterline",
     return builder.getOrCreate()
 
 
+def warehouse_root(spark: SparkSession, tables_dir: str) -> str:
+    """Where published tables made from a tables folder live, the same in every session.
+
+    A folder of ``spark.sql.warehouse.dir``, which is shared storage on a cluster.
+    """
+    name = hashlib.md5(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/meterline/{name}"
+
+
 def work_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, where jobs write tables and stream state.
+    """The session's checkpoint folder, for scratch tables and stream state.
 
     On a cluster this must be shared storage named by ``spark.checkpoint.dir``;
     a machine-local folder would be invisible to the other executors, so a

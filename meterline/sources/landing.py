@@ -14,23 +14,29 @@ query over that folder with a declared schema and a file sink:
 
 Columns are matched by name ignoring case, an absent column is NULL, integers
 are widened to bigint and money is cast to decimal(12,2). ``source_file`` is
-the file name and ``loaded_at`` the start of the micro-batch that read it.
+the file name and ``loaded_at`` the start of the load that read it.
 
 A raw table lives under a root folder as versions ``v=...``, each holding a
-``data`` folder (the sink) and a ``checkpoint`` folder (its load history).
+``data`` folder (the sink), a ``checkpoint`` folder (its load history) and,
+once rows have been inserted by hand, a ``manual`` folder with them.
 Emptying the table and its history means starting a new version; older
 versions are left in place for the operator to archive.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.schemas import LANDING_READ_SCHEMA, RAW_SCHEMA
+from meterline.sources.manual import insert_rows
 from meterline.sources.sinks import list_children, new_version_name
 
-LANDING_GLOB = "yellow_tripdata_*.parquet"
+# Exact monthly names: a renamed copy beside them is not another month.
+LANDING_GLOB = "yellow_tripdata_[0-9][0-9][0-9][0-9]-[0-9][0-9].parquet"
 
 # Files per micro-batch: a first load of thousands of files then commits in
 # bounded steps, and a failure repeats at most one step.
@@ -41,20 +47,22 @@ def landing_stream(spark: SparkSession, landing_dir: str,
                    max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """A streaming read of the landing folder with the declared wide schema."""
     reader = (spark.readStream.schema(LANDING_READ_SCHEMA)
-              .option("pathGlobFilter", LANDING_GLOB))
+              .option("pathGlobFilter", LANDING_GLOB)
+              # By default, files much older than the newest one seen are passed over for good.
+              .option("maxFileAge", "36500d"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(landing_dir)
 
 
-def with_lineage(df: DataFrame) -> DataFrame:
+def with_lineage(df: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
     """Add the file name and the load time, then conform to the raw schema.
 
-    In a streaming query ``localtimestamp()`` is the micro-batch's start time,
-    so every row of one file carries the same ``loaded_at``.
+    Without a given time it is the micro-batch's start.
     """
+    at = F.localtimestamp() if loaded_at is None else F.lit(loaded_at.isoformat(sep=" ")).cast("timestamp_ntz")
     tagged = df.select("*", F.col("_metadata.file_name").alias("source_file"),
-                       F.localtimestamp().alias("loaded_at"))
+                       at.alias("loaded_at"))
     return tagged.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields])
 
 
@@ -79,12 +87,29 @@ def read_raw_table(spark: SparkSession, raw_root: str) -> DataFrame:
     version = current_version(spark, raw_root, create=False)
     if version is None or "data" not in list_children(spark, version):
         return spark.createDataFrame([], RAW_SCHEMA)
-    return spark.read.schema(RAW_SCHEMA).parquet(f"{version}/data")
+    loaded = spark.read.schema(RAW_SCHEMA).parquet(f"{version}/data")
+    if "manual" not in list_children(spark, version):
+        return loaded
+    return loaded.unionByName(spark.read.schema(RAW_SCHEMA).parquet(f"{version}/manual"))
+
+
+def insert_into_raw(spark: SparkSession, raw_root: str, rows: DataFrame | Sequence[tuple], columns: Sequence[str]) -> DataFrame:
+    """Insert rows by hand into the loaded raw table; return the table.
+
+    They stay in a folder of their own, since readers of ``data`` follow the
+    loader's file log. Starting over with :func:`reset_and_reload` leaves them out.
+    """
+    version = current_version(spark, raw_root)
+    if "data" not in list_children(spark, version):
+        raise ValueError(f"nothing has been loaded into {raw_root} yet")
+    insert_rows(spark, f"{version}/manual", rows, columns)
+    return read_raw_table(spark, raw_root)
 
 
 def _load_into(spark: SparkSession, landing_dir: str, version: str,
                max_files_per_trigger: int | None) -> None:
-    rows = with_lineage(landing_stream(spark, landing_dir, max_files_per_trigger))
+    started = spark.range(1).select(F.localtimestamp()).first()[0]
+    rows = with_lineage(landing_stream(spark, landing_dir, max_files_per_trigger), started)
     query = (rows.writeStream.format("parquet")
              .option("path", f"{version}/data")
              .option("checkpointLocation", f"{version}/checkpoint")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.exprs import resolve_column
 from meterline.schemas import RAW_SCHEMA
+from meterline.sources.sinks import list_children
 
 
 def insert_rows(spark: SparkSession, table_dir: str, rows: DataFrame | Sequence[tuple],
@@ -35,5 +36,7 @@ def insert_rows(spark: SparkSession, table_dir: str, rows: DataFrame | Sequence[
         else:
             src = F.lit(None)
         cols.append(src.cast(field.dataType).alias(field.name))
+    if "_spark_metadata" in list_children(spark, table_dir):
+        raise ValueError(f"{table_dir} is written by a stream; its readers would not see inserted rows")
     given.select(*cols).write.mode("append").parquet(table_dir)
     return spark.read.schema(RAW_SCHEMA).parquet(table_dir)

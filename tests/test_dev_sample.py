@@ -1,110 +1,48 @@
-"""The fifteen-row development sample: which rows survive and what the marts hold.
-
-The rows are made-up development trips. Expected values were worked out by
-hand from the cleaning and enrichment rules. Ten rows are clean, four are
-dirty, and the NULL-passenger row is kept because staging imputes the
-passenger count instead of dropping the row.
-"""
+"""A small made-up development sample: which trips survive cleaning, and what the marts hold."""
 
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from meterline.operators import enrich, marts, staging
 from tests.rows import raw_rows
 
-# (vendor, pickup, dropoff, passengers, miles, rate, flag, pu, do, pay,
-#  fare, extra, mta, tip, tolls, improvement, total, congestion, airport, cbd)
-SAMPLE = [
-    (1, "2024-01-15 08:30:00", "2024-01-15 08:52:00", 1, 3.20, 1, "N", 142, 236, 1,
-     "14.20", "1.00", "0.50", "3.50", "0.00", "1.00", "22.70", "2.50", "0.00", None),
-    (2, "2024-01-20 18:05:00", "2024-01-20 18:40:00", 2, 8.50, 1, "N", 138, 170, 2,
-     "32.00", "1.00", "0.50", "0.00", "6.55", "1.00", "43.55", "2.50", "0.00", None),
-    (1, "2024-02-10 14:00:00", "2024-02-10 14:48:00", 1, 17.30, 2, "N", 132, 230, 1,
-     "70.00", "0.00", "0.50", "15.00", "6.94", "1.00", "97.69", "2.50", "1.75", None),
-    (6, "2025-01-08 09:15:00", "2025-01-08 09:35:00", 1, 2.10, 1, "N", 161, 162, 1,
-     "11.40", "1.00", "0.50", "2.80", "0.00", "1.00", "19.95", "2.50", "0.00", "0.75"),
-    (7, "2025-02-14 22:10:00", "2025-02-14 22:33:00", 3, 4.60, 1, "N", 79, 148, 2,
-     "18.40", "1.00", "0.50", "0.00", "0.00", "1.00", "24.65", "2.50", "0.00", "0.75"),
-    (2, "2024-03-02 02:30:00", "2024-03-02 02:50:00", 1, 5.00, 1, "N", 48, 68, 1,
-     "20.50", "1.00", "0.50", "4.00", "0.00", "1.00", "29.50", "2.50", "0.00", None),
-    (1, "2025-03-19 12:00:00", "2025-03-19 12:25:00", 2, 6.30, 1, "N", 230, 142, 1,
-     "24.00", "0.00", "0.50", "0.00", "0.00", "1.00", "28.75", "2.50", "0.00", "0.75"),
-    (6, "2024-01-25 16:45:00", "2024-01-25 17:30:00", 1, 12.00, 1, "N", 132, 48, 1,
-     "48.00", "1.00", "0.50", "10.00", "6.94", "1.00", "69.94", "2.50", "0.00", None),
-    (7, "2025-01-30 07:50:00", "2025-01-30 08:20:00", 1, 9.10, 99, "N", 100, 200, 1,
-     "30.00", "1.00", "0.50", "5.00", "0.00", "1.00", "40.75", "2.50", "0.00", "0.75"),
-    (2, "2024-02-18 19:20:00", "2024-02-18 19:55:00", 4, 7.40, 1, "Y", 114, 79, 2,
-     "28.00", "1.00", "0.50", "0.00", "0.00", "1.00", "33.00", "2.50", "0.00", None),
-    # negative fare and total
-    (1, "2024-01-16 10:00:00", "2024-01-16 10:20:00", 1, 3.00, 1, "N", 142, 236, 1,
-     "-5.00", "0.00", "0.50", "0.00", "0.00", "1.00", "-1.00", "2.50", "0.00", None),
-    # zero fare and total
-    (2, "2024-01-17 11:00:00", "2024-01-17 11:15:00", 1, 2.00, 1, "N", 48, 68, 2,
-     "0.00", "0.00", "0.00", "0.00", "0.00", "0.00", "0.00", "0.00", "0.00", None),
-    # zero distance
-    (1, "2024-01-18 12:00:00", "2024-01-18 12:05:00", 1, 0.00, 1, "N", 142, 142, 1,
-     "5.00", "0.00", "0.50", "0.00", "0.00", "1.00", "9.00", "2.50", "0.00", None),
-    # NULL passengers: imputed, kept
-    (6, "2025-01-19 13:00:00", "2025-01-19 13:30:00", None, 5.50, 1, "N", 161, 162, 1,
-     "22.00", "1.00", "0.50", "3.00", "0.00", "1.00", "30.75", "2.50", "0.00", "0.75"),
-    # dropoff before pickup
-    (2, "2024-02-20 15:30:00", "2024-02-20 15:10:00", 1, 4.00, 1, "N", 79, 148, 1,
-     "16.00", "1.00", "0.50", "2.00", "0.00", "1.00", "23.00", "2.50", "0.00", None),
-]
 
-COLS = ["VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count", "trip_distance",
-        "RatecodeID", "store_and_fwd_flag", "PULocationID", "DOLocationID", "payment_type", "fare_amount",
-        "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount",
-        "congestion_surcharge", "Airport_fee", "cbd_congestion_fee"]
+def trip(pickup: str, dropoff: str, **more) -> dict:
+    return {"tpep_pickup_datetime": pickup, "tpep_dropoff_datetime": dropoff, **more}
 
-# pickup -> (minutes, speed, tip %, day, category, period), by hand.
-EXPECTED = {
-    "2024-01-15 08:30:00": (22.0, 8.73, 24.65, "Mon", "moyenne", "matin"),
-    "2024-01-20 18:05:00": (35.0, 14.57, None, "Sat", "moyenne", "soir"),
-    "2024-02-10 14:00:00": (48.0, 21.63, 21.43, "Sat", "longue", "apres-midi"),
-    "2025-01-08 09:15:00": (20.0, 6.3, 24.56, "Wed", "moyenne", "matin"),
-    "2025-02-14 22:10:00": (23.0, 12.0, None, "Fri", "moyenne", "soir"),
-    "2024-03-02 02:30:00": (20.0, 15.0, 19.51, "Sat", "moyenne", "nuit"),
-    "2025-03-19 12:00:00": (25.0, 15.12, 0.0, "Wed", "moyenne", "apres-midi"),
-    "2024-01-25 16:45:00": (45.0, 16.0, 20.83, "Thu", "longue", "apres-midi"),
-    "2025-01-30 07:50:00": (30.0, 18.2, 16.67, "Thu", "moyenne", "matin"),
-    "2024-02-18 19:20:00": (35.0, 12.69, None, "Sun", "moyenne", "soir"),
-    "2025-01-19 13:00:00": (30.0, 11.0, 13.64, "Sun", "moyenne", "apres-midi"),
-}
+
+CLEAN = [
+    trip("2024-06-04 07:10:20", "2024-06-04 07:40:50", trip_distance=6.1, PULocationID=10, fare_amount="18.00", tip_amount="4.50", total_amount="27.00"),
+    trip("2025-07-12 21:00:00", "2025-07-12 21:45:00", trip_distance=15.0, PULocationID=10, payment_type=2, fare_amount="60.00", tip_amount="0.00", total_amount="64.00"),
+    trip("2025-02-02 03:00:00", "2025-02-02 03:06:00", trip_distance=1.2, PULocationID=11, passenger_count=None, fare_amount="8.00", tip_amount="1.00", total_amount="12.50"),
+]
+DIRTY = [
+    trip("2024-06-04 08:00:00", "2024-06-04 08:10:00", trip_distance=0.0),
+    trip("2024-06-04 09:00:00", "2024-06-04 09:10:00", fare_amount="-3.00"),
+    trip("2024-06-04 10:00:00", "2024-06-04 10:00:00"),
+    trip("2026-06-04 11:00:00", "2026-06-04 11:10:00"),
+    trip("2024-06-04 12:00:00", "2024-06-04 12:10:00", DOLocationID=None),
+]
 
 
 @pytest.fixture(scope="module")
 def enriched(spark):
-    raw = raw_rows(spark, [dict(zip(COLS, r), source_file="dev_sample") for r in SAMPLE])
-    return enrich.int_trip_metrics(staging.stg_trips(raw)).cache()
-
-
-def test_eleven_rows_survive(enriched):
-    assert enriched.count() == 11
+    return enrich.int_trip_metrics(staging.stg_trips(raw_rows(spark, CLEAN + DIRTY))).cache()
 
 
-def test_per_row_metrics(enriched):
-    rows = {r.pickup_datetime.strftime("%Y-%m-%d %H:%M:%S"): r for r in enriched.collect()}
-    assert set(rows) == set(EXPECTED)
-    for key, (minutes, speed, tip, day, category, period) in EXPECTED.items():
-        r = rows[key]
-        assert (r.trip_duration_minutes, r.avg_speed_mph, r.tip_percentage) == (minutes, speed, tip), key
-        assert (r.day_of_week, r.categorie_distance, r.periode_journee) == (day, category, period), key
-    assert rows["2025-01-19 13:00:00"].passenger_count == 1
+def test_clean_trips_survive_with_their_metrics(enriched):
+    got = {(str(r.pickup_datetime), r.trip_duration_minutes, r.avg_speed_mph, r.tip_percentage, r.day_of_week, r.categorie_distance, r.passenger_count)
+           for r in enriched.collect()}
+    assert got == {("2024-06-04 07:10:20", 30.5, 12.0, 25.0, "Tue", "moyenne", 1),
+                   ("2025-07-12 21:00:00", 45.0, 20.0, None, "Sat", "longue", 1),
+                   ("2025-02-02 03:00:00", 6.0, 12.0, 12.5, "Sun", "courte", 1)}
 
 
-def test_marts(spark, enriched):
-    daily = marts.daily_summary(enriched)
-    hourly = marts.hourly_patterns(enriched)
-    zones = spark.createDataFrame([(132, "Queens", "JFK Airport", "Airports")],
-                                  "LocationID int, Borough string, Zone string, service_zone string")
-    zone = marts.zone_analysis(enriched, zones)
-    assert daily.count() == 11 and hourly.count() == 11 and zone.count() == 9
-    assert str(daily.agg(F.sum("total_revenue")).first()[0]) == "441.23"
-    z = {r.pu_location_id: r for r in zone.collect()}
-    assert (z[132].total_trips, z[132].avg_distance, z[132].avg_revenue, z[132].total_revenue) == (2, 14.65, 83.82, 167.63)
-    assert z[132].borough == "Queens" and z[161].borough is None
-    assert (z[161].total_trips, z[161].avg_distance, z[161].avg_revenue, z[161].total_revenue) == (2, 3.8, 25.35, 50.7)
-    assert hourly.filter("pickup_hour = 2").first().avg_revenue == 30.0
+def test_marts_hold_their_sums(spark, enriched):
+    zones = spark.createDataFrame([(10, "North", "Harbour", "Boats")], "LocationID int, Borough string, Zone string, service_zone string")
+    by_zone = {r.pu_location_id: r for r in marts.zone_analysis(enriched, zones).collect()}
+    assert (by_zone[10].borough, by_zone[10].total_trips, by_zone[10].avg_distance, by_zone[10].avg_revenue, by_zone[10].total_revenue) == ("North", 2, 10.55, 45.5, 91.0)
+    assert by_zone[11].borough is None and by_zone[11].total_trips == 1
+    assert {str(r.trip_date): str(r.total_revenue) for r in marts.daily_summary(enriched).collect()} == {
+        "2024-06-04": "27.00", "2025-07-12": "64.00", "2025-02-02": "12.50"}

@@ -9,9 +9,10 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from meterline.operators import enrich, marts, staging
+from meterline.operators import enrich, marts, profile, staging
 from meterline.plans.build import run_build
-from meterline.plans.incremental import incremental_metrics
+from meterline.plans.incremental import incremental_metrics, mart_rows, rebuild_marts
+from meterline.session import warehouse_root
 from meterline.sources import audit, landing, lookup, manual
 from meterline.sources.sinks import latest_published
 from meterline.sources.tables import conform_raw
@@ -200,3 +201,41 @@ def test_incremental_into_month_partitioned_table(spark, scratch, sf0001):
     assert out.columns == full.columns
     assert out.exceptAll(full).count() == 0 and full.exceptAll(out).count() == 0
     assert not [n for n in os.listdir(table) if n.endswith(".parquet")]
+
+
+def test_old_files_load_copies_do_not_and_inserted_rows_stay(spark, scratch, landing_dir):
+    raw_root = os.path.join(scratch, "raw")
+    assert landing.ingest_landing_files(spark, landing_dir, raw_root, max_files_per_trigger=1).select("loaded_at").distinct().count() == 1
+    landing.insert_into_raw(spark, raw_root, [(1, "by hand")], ["VendorID", "source_file"])
+    write_month(spark, month_rows(spark, "2024-02", 4), scratch, "yellow_tripdata_2024-02.parquet")
+    os.utime(os.path.join(landing_dir, "yellow_tripdata_2024-02.parquet"), (1.7e9, 1.7e9))  # long before the others
+    shutil.copy(os.path.join(landing_dir, "yellow_tripdata_2024-01.parquet"), os.path.join(landing_dir, "yellow_tripdata_2024-01 (1).parquet"))
+    rows = {r.source_file: r["count"] for r in landing.ingest_landing_files(spark, landing_dir, raw_root).groupBy("source_file").count().collect()}
+    assert rows == {"yellow_tripdata_2024-01.parquet": 3, "yellow_tripdata_2025-01.parquet": 2, "yellow_tripdata_2025-02.parquet": 2,
+                    "yellow_tripdata_2024-02.parquet": 4, "by hand": 1}
+    with pytest.raises(ValueError, match="written by a stream"):
+        manual.insert_rows(spark, f"{landing.current_version(spark, raw_root)}/data", [(1,)], ["VendorID"])
+
+
+def test_marts_after_an_append_equal_those_over_all_trips(spark, scratch):
+    zones = spark.createDataFrame([(1, "North", "Harbour", "Boats")], "LocationID int, Borough string, Zone string, service_zone string")
+    old = month_rows(spark, "2024-01", 5).withColumn("loaded_at", F.lit("2024-02-01 00:00:00").cast("timestamp_ntz"))
+    new = month_rows(spark, "2024-01", 3).withColumn("loaded_at", F.lit("2024-03-01 00:00:00").cast("timestamp_ntz"))
+    table, root = os.path.join(scratch, "int"), os.path.join(scratch, "marts")
+    for raw in (old, old.union(new)):
+        trips = incremental_metrics(staging.stg_trips(raw), table)
+        got = mart_rows(rebuild_marts(trips, zones, root)).collect()
+    trips = enrich.int_trip_metrics(staging.stg_trips(old.union(new)))
+    want = mart_rows({"daily_summary": marts.daily_summary(trips), "hourly_patterns": marts.hourly_patterns(trips), "zone_analysis": marts.zone_analysis(trips, zones)}).collect()
+    assert sorted(map(str, got)) == sorted(map(str, want)) and len(got) == 5 + 1 + 1
+
+
+def test_published_tables_have_one_place_per_tables_folder(spark):
+    other = spark.newSession()
+    assert warehouse_root(spark, "/tables") == warehouse_root(other, "/tables/") != warehouse_root(spark, "/others")
+
+
+def test_histogram_has_every_bin_of_a_column_without_values(spark):
+    df = spark.createDataFrame([(1.0, 900.0), (2.0, None)], "a double, b double")
+    rows = profile.histogram(df, {"a": (0, 10), "b": (0, 10)}, bins=4).collect()
+    assert [(r.column_name, r.bin, r.row_count) for r in rows] == [("a", 1, 1), ("a", 2, 0), ("a", 3, 0), ("a", 4, 1)] + [("b", k, 0) for k in range(1, 5)]
