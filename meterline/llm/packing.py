@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -33,7 +34,7 @@ from meterline.llm.text_arrays import Texts, text_chunks
 
 END_ID = 1
 SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-_KNOWN_WORDS = 1_000_000
+_KNOWN_WORDS = 500_000
 
 
 class WordTokenizer:
@@ -75,6 +76,12 @@ class WordTokenizer:
             yield tokens[a:b]
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer that a worker keeps from task to task, with the words it knows."""
+    return WordTokenizer(definition)
+
+
 class Packer:
     """Places pieces into sequences and returns the rows of those that are full."""
 
@@ -138,7 +145,7 @@ def pack(documents: DataFrame, tokenizer_file: str, size: int = 2048, key: str =
     names = [part.split()[0] for part in SCHEMA.split(", ")]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, packer = WordTokenizer(definition), Packer(size, TaskContext.get().partitionId() << 40)
+        tokenizer, packer = word_tokenizer(definition), Packer(size, TaskContext.get().partitionId() << 40)
 
         def batch(rows: list[tuple]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*rows)], names=names)
