@@ -5,9 +5,9 @@ model is a trie of byte contexts up to `ORDER` long with counts of what followed
 them in the training documents. Shorter contexts count a follower once for each
 longer context that it was new to, as an encoder that learns on the way does. A
 byte that a context has not seen costs an escape to the next shorter one, in
-which the followers already ruled out are excluded. Escapes take half a count
-from each distinct follower (method D). The last step gives all remaining bytes an
-equal chance.
+which the followers already ruled out are excluded. How likely an escape is gets
+estimated from all contexts with similar counts. The last step gives all remaining
+bytes an equal chance.
 
 The trie is never in one place. Its levels are tables, and the cost of every
 distinct run of ORDER + 1 bytes is computed by joins. Documents are scored in
@@ -89,35 +89,66 @@ def features(table: pa.Table) -> pa.Table:
     return rows.add_column(0, "part", pa.array(np.full(len(rows), table.column("part")[0].as_py()), pa.int64()))
 
 
+def context_table(followers: DataFrame, length: int) -> DataFrame:
+    """(context, total, kinds, next_gone_n, escape) of (run, n, short_n) rows, a row for each byte seen after a context.
+
+    escape: how likely a new byte is. Leaving out one occurrence at a time shows
+    how often it was new to contexts with about as many counts and distinct bytes
+    and as many letters of the current word.
+    """
+    letters = F.coalesce(*(F.when(F.shiftright("context", 8 * back).bitwiseAND(F.lit(255)) == ord(" "), back) for back in range(length)), F.lit(length))
+    contexts = stored(followers.groupBy(F.shiftright("run", 8).alias("context")).agg(
+        F.sum("n").alias("total"), F.count("*").alias("kinds"), F.sum("short_n").alias("next_gone_n"), F.count_if(F.col("n") == 1).alias("once"))
+        .withColumn("letters", letters))
+
+    def alike(total: Column, kinds: Column) -> list[Column]:
+        return [F.floor(2 * F.log2(x)).alias(name) for x, name in ((total, "total_class"), (kinds, "kinds_class"))]
+
+    total, kinds, once = F.col("total"), F.col("kinds"), F.col("once")
+    left_out = F.inline(F.array(F.struct((total - 1).alias("total"), (kinds - 1).alias("kinds"), once.alias("new"), once.alias("cases")),
+                                F.struct((total - 1).alias("total"), kinds.alias("kinds"), F.lit(0).cast("long").alias("new"), (total - once).alias("cases"))))
+    # At most 126 classes of totals times 17 of distinct bytes times ORDER + 1, so this table is always small.
+    escapes = (contexts.where("total > 1").select("letters", left_out).where("cases > 0").groupBy("letters", *alike(total, kinds))
+               .agg(((F.sum("new") + 1) / (F.sum("cases") + 2)).alias("escape")))
+    return (contexts.withColumns(dict(zip(("total_class", "kinds_class"), alike(total, kinds))))
+            .join(F.broadcast(escapes), ["letters", "total_class", "kinds_class"], "left")
+            .select("context", "total", "kinds", "next_gone_n", F.coalesce("escape", kinds / (kinds + total)).alias("escape")))
+
+
 def run_costs(runs: DataFrame) -> DataFrame:
     """(key, value): the natural logarithm of each run's last byte's probability after the others.
 
-    runs: (key, n), n being 0 for runs that only held-out documents have.
+    runs: (key, n), n being 0 for runs that only held-out documents have. Only
+    those need the shorter contexts.
     """
-    def low(k: int) -> Column:
-        return F.col("key").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1))
+    def low(column: str, k: int) -> Column:
+        return F.col(column).bitwiseAND(F.lit((1 << 8 * k) - 1))
 
     seen = {ORDER: runs.where("n > 0").select(F.col("key").alias("run"), "n")}
     for k in range(ORDER - 1, -1, -1):
-        seen[k] = seen[k + 1].groupBy(F.col("run").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1)).alias("run")).agg(F.count("*").alias("n"))
-    out = runs.select("key", F.lit(0.0).alias("cost"), F.lit(False).alias("found"), F.lit(0).cast("long").alias("gone"), F.lit(0).cast("long").alias("gone_n"))
+        seen[k] = stored(seen[k + 1].groupBy(low("run", k + 1).alias("run")).agg(F.count("*").alias("n")))
+    out = runs.where("n = 0").select("key", F.lit(0.0).alias("cost"), F.lit(False).alias("found"), F.lit(0).cast("long").alias("gone_n"), F.lit(0).cast("long").alias("kinds"))
     for k in range(ORDER, -1, -1):
-        context = F.shiftright("run", 8)
         if k:
             # What the followers of this context count in the next shorter one, where they are excluded.
             below = seen[k - 1].select(F.col("run").alias("short"), F.col("n").alias("short_n"))
-            followers = seen[k].join(below, F.col("run").bitwiseAND(F.lit((1 << 8 * k) - 1)) == F.col("short"))
+            followers = seen[k].join(below, low("run", k) == F.col("short"))
         else:
-            followers = seen[k].withColumn("short_n", F.lit(0))
-        contexts = followers.groupBy(context.alias("context")).agg(F.sum("n").alias("total"), F.count("*").alias("kinds"), F.sum("short_n").alias("next_gone_n"))
-        out = (out.join(seen[k].select("run", "n"), low(k) == F.col("run"), "left")
-               .join(contexts, F.shiftright(low(k), 8) == F.col("context"), "left"))
-        kinds = F.coalesce(F.col("kinds") - F.col("gone"), F.lit(0))
-        room = F.col("total") - F.col("gone_n")
-        step = F.when(F.col("found") | (kinds == 0), 0.0).when(F.col("n").isNotNull(), F.log((F.col("n") - 0.5) / room)).otherwise(F.log(kinds / 2 / room))
+            followers = seen[k].withColumn("short_n", F.lit(0).cast("long"))
+        contexts = context_table(followers, k)
+        if k == ORDER:
+            known = (seen[k].join(contexts, F.shiftright("run", 8) == F.col("context"))
+                     .select(F.col("run").alias("key"), F.log((1 - F.col("escape")) * F.col("n") / F.col("total")).alias("value")))
+        out = (out.drop("kinds").join(seen[k].select("run", "n"), low("key", k + 1) == F.col("run"), "left")
+               .join(contexts, F.shiftright(low("key", k + 1), 8) == F.col("context"), "left"))
+        stay = (1 - F.col("escape")) / F.col("total")
+        # What is excluded leaves its share to the other bytes and the escape.
+        left = F.col("escape") + stay * (F.col("total") - F.col("gone_n"))
+        step = F.when(F.col("found") | F.col("context").isNull(), 0.0).otherwise(F.log(F.coalesce(stay * F.col("n"), "escape") / left))
         out = out.select("key", (F.col("cost") + step).alias("cost"), (F.col("found") | F.col("n").isNotNull()).alias("found"),
-                         F.coalesce("kinds", "gone").alias("gone"), F.coalesce("next_gone_n", "gone_n").alias("gone_n"))
-    return out.select("key", F.when(F.col("found"), F.col("cost")).otherwise(F.col("cost") - F.log(256 - F.col("gone"))).alias("value"))
+                         F.coalesce("next_gone_n", "gone_n").alias("gone_n"), F.coalesce("kinds", F.lit(0)).alias("kinds"))
+    unseen = F.when(F.col("found"), F.col("cost")).otherwise(F.col("cost") - F.log(256 - F.col("kinds")))
+    return known.unionAll(out.select("key", unseen.alias("value")))
 
 
 def _scores(total: int, distinct: int):
