@@ -33,6 +33,10 @@ def cost_month(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT
     return monitoring.cost_month(read_table(spark, tables_dir, "warehouse_metering"), as_of)
 
 
+def credits_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.credits_by_user(read_table(spark, tables_dir, "query_log"), read_table(spark, tables_dir, "warehouse_metering"))
+
+
 def queries_health(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
     return monitoring.queries_health(read_table(spark, tables_dir, "query_log"), as_of, 7)
 

@@ -66,6 +66,41 @@ def cost_month(metering: DataFrame, as_of: dt.datetime, price: str = "3.00") ->
         F.round(F.col("s") * F.lit(price).cast("decimal(10,2)"), 2).cast("decimal(38,2)").alias("estimated_cost_usd"))
 
 
+def _microseconds(column: str) -> Column:
+    """Microseconds since 1970 of a timestamp without time zone."""
+    seconds = F.expr(f"cast(cast({column} - timestamp_ntz'1970-01-01' as interval second) as decimal(18,6))")
+    return (seconds * 1_000_000).cast("bigint")
+
+
+def credits_by_user(history: DataFrame, metering: DataFrame, price: str = "3.00") -> DataFrame:
+    """Credits and cost per month, warehouse and user, shared by how long each user's queries ran.
+
+    Every metered span is shared among the queries that ran in it, over several
+    spans if they took that long. Spans without queries go to the user NULL.
+    Queries and spans meet by clock hour, so no hour is compared with another.
+    """
+    hour = 3_600_000_000
+    spans = (metering.groupBy("warehouse_name", "start_time", "end_time").agg(F.sum("credits_used").alias("credits_used"))
+             .withColumns({"opens": _microseconds("start_time"), "closes": _microseconds("end_time")}))
+    ran = (history.where("warehouse_name is not null and total_elapsed_time > 0")
+           .select("warehouse_name", "user_name", _microseconds("start_time").alias("began"), "total_elapsed_time")
+           .withColumn("ended", F.col("began") + F.col("total_elapsed_time") * 1000))
+
+    def by_hour(df: DataFrame, start: str, end: str) -> DataFrame:
+        hours = F.sequence(F.floor(F.col(start) / hour), F.floor((F.col(end) - 1) / hour))
+        return df.where(F.col(end) > F.col(start)).withColumn("hour", F.explode(hours))
+
+    pieces = by_hour(ran, "began", "ended").join(by_hour(spans, "opens", "closes"), ["warehouse_name", "hour"])
+    overlap = F.least("ended", "closes", (F.col("hour") + 1) * hour) - F.greatest("began", "opens", F.col("hour") * hour)
+    span = ["warehouse_name", "opens", "closes"]
+    used = pieces.withColumn("used", overlap).where("used > 0").groupBy(*span, "user_name").agg(F.sum("used").alias("used"))
+    shares = used.withColumn("share", F.col("used") / F.sum("used").over(Window.partitionBy(*span))).drop("used")
+    credits = F.sum(F.col("credits_used").cast("double") * F.coalesce("share", F.lit(1.0)))
+    return (spans.join(shares, span, "left")
+            .groupBy(F.date_format("start_time", "yyyy-MM").alias("month"), "warehouse_name", "user_name").agg(credits.alias("credits"))
+            .withColumn("cost_usd", F.col("credits") * float(price)))
+
+
 def queries_health(history: DataFrame, as_of: dt.datetime, days: int = 7) -> DataFrame:
     """Volume, failures (status FAIL), failure rate and durations of recent queries."""
     recent = history.filter(_since("start_time", as_of, days))
