@@ -15,13 +15,16 @@ from meterline.functions.labels import ACCEPTED_PAYMENT_TYPES, ACCEPTED_RATE_COD
 from meterline.operators import enrich, marts, quality, staging
 from meterline.session import warehouse_root
 from meterline.sources.sinks import materialize_table, materialize_view
-from meterline.sources.tables import read_raw_trips, read_zones
+from meterline.sources.tables import conform_raw, read_raw_trips, read_table, read_zones
 
 STAGING_VIEW = "stg_yellow_taxi_trips"
 
 
 def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return staging.stg_trips(read_raw_trips(spark, tables_dir))
+    # Amounts are rounded to cents before the rules apply. These wider limits on
+    # the stored amounts drop no row that the rules keep, and reach the scan.
+    stored = read_table(spark, tables_dir, "taxi_trips").where("fare_amount > 0 and total_amount > 0 and tip_amount >= -0.005")
+    return staging.stg_trips(conform_raw(stored))
 
 
 def enriched(spark: SparkSession, tables_dir: str) -> DataFrame:

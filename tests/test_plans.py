@@ -27,6 +27,12 @@ def test_staging_filters_reach_the_scan(spark, sf0001):
         assert piece in pushed
 
 
+def test_amount_limits_reach_the_scan(spark, sf0001):
+    text = formatted(trips.cleaned(spark, sf0001))
+    pushed = next(line for line in text.splitlines() if line.startswith("PushedFilters"))
+    assert "GreaterThan(fare_amount,0.0)" in pushed and "GreaterThan(total_amount,0.0)" in pushed
+
+
 def test_daily_mart_reads_only_needed_columns(spark, sf0001):
     text = formatted(marts.daily_summary(enrich.int_trip_metrics(staging.stg_trips(read_raw_trips(spark, sf0001)))))
     schema = next(line for line in text.splitlines() if line.startswith("ReadSchema"))
