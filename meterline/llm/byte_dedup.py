@@ -1,9 +1,18 @@
-"""Removing byte strings that repeat across documents.
+"""Removing byte strings that repeat across documents, by sorting suffixes.
 
 Every byte covered by a string of `width` bytes that also starts in a document
 with a smaller id is removed. Strings never cross documents and are judged on the
-input. Each byte starts a window, and the windows are hashed, dealt out and
-compared as `substring_dedup` does with words.
+input.
+
+Most of a corpus repeats nothing, so only what may repeat is sorted. Each window of
+`width` bytes has an anchor: the short string inside it with the smallest hash. Equal
+windows have equal anchors, so one whose anchor is in a single document is unique.
+The others, cut into fragments of windows with one anchor, are dealt out by anchor.
+Each bucket's distinct fragments are joined and their suffixes sorted by a difference
+cover; neighbours that agree in their first `width` bytes are equal windows.
+
+Anchors are compared by 64-bit hashes, which can only add windows to be sorted;
+windows are compared byte by byte.
 
 Null texts count as empty. Rows that repeat an id never count as each other's
 repeats, and those with a null id count as the largest. Other columns are ignored.
@@ -11,46 +20,138 @@ repeats, and those with a null id count as the largest. Other columns are ignore
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.substring_dedup import removed_runs, repeated_windows, with_repeats
-from meterline.llm.text_arrays import Texts, text_chunks, window_hashes
+from meterline.llm.substring_dedup import _LAST, repeated_windows, with_repeats
+from meterline.llm.suffixes import suffix_order
+from meterline.llm.text_arrays import Texts, covered, text_chunks, window_hashes
+from meterline.session import work_root
+
+BUCKET_BYTES = 4_000_000  # of documents; what may repeat is a part of them
+_MOST_WINDOWS = 62  # of a fragment, as one long has a bit for each
+
+
+def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every `width` consecutive values."""
+    n, done = len(values) - width + 1, 1
+    if n <= 0:
+        return values[:0]
+    while 2 * done <= width:
+        values = np.minimum(values[:-done], values[done:])
+        done *= 2
+    return np.minimum(values[:n], values[width - done:][:n])
 
 
-def byte_windows(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of every string of `width` bytes."""
+def fragments(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows with one anchor: their text, first byte, number of windows, and the anchor's hash."""
+    span = min(width // 2 + 1, _MOST_WINDOWS)
+    anchors = sliding_min(window_hashes(texts.values, width - span + 1), span)
     owner = np.repeat(np.arange(len(texts.offsets) - 1), np.diff(texts.offsets))
-    hashes = window_hashes(texts.values, width)
-    within = np.flatnonzero(owner[:len(hashes)] == owner[width - 1:]) if len(hashes) else np.arange(0)
-    return owner[within], hashes[within]
+    start = np.flatnonzero(owner[:len(anchors)] == owner[width - 1:]) if len(anchors) else np.arange(0)
+    anchors, owner = anchors[start], owner[start]
+    new = np.append(True, (anchors[1:] != anchors[:-1]) | (owner[1:] != owner[:-1]))[:len(start)]
+    run = np.flatnonzero(new)
+    since = np.arange(len(start)) - np.repeat(run, np.diff(np.append(run, len(start))))
+    cut = np.flatnonzero(since % span == 0)  # an anchor that repeats at once, as in a row of equal letters
+    return owner[cut], start[cut], np.diff(np.append(cut, len(start))), anchors[cut]
+
+
+def binary_array(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Consecutive pieces of the data, of the given sizes."""
+    offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
+
+
+def earlier_windows(fragment: pa.Array, first: np.ndarray, width: int) -> np.ndarray:
+    """For each fragment, bits of the windows that another one has from a smaller document."""
+    sizes = pc.binary_length(fragment).to_numpy()
+    begin = np.append(0, np.cumsum(sizes + 1))
+    text = np.frombuffer(b"\0".join(fragment.to_pylist()), np.uint8)
+    owner = np.repeat(np.arange(len(sizes)), sizes + 1)[:len(text)]
+    at = suffix_order(text.astype(np.int64))
+    at = at[at - begin[owner[at]] <= sizes[owner[at]] - width]
+    # Neighbours are compared in whole, a slice of the bucket at a time.
+    windows, new = np.lib.stride_tricks.sliding_window_view(text, width), np.ones(len(at), bool)
+    for k in range(1, len(at), 100_000):
+        part = windows[at[k - 1:k + 100_000]]
+        new[k:k + 100_000] = (part[1:] != part[:-1]).any(axis=1)
+    group, ids = np.cumsum(new) - 1, first[owner[at]]
+    later = ids > np.minimum.reduceat(ids, np.flatnonzero(new))[group]
+    bits = np.zeros(len(sizes), np.int64)
+    at = at[later]
+    np.bitwise_or.at(bits, owner[at], np.int64(1) << (at - begin[owner[at]]))
+    return bits
+
+
+def repeated_fragments(documents: DataFrame, width: int) -> DataFrame:
+    """(owner, print, at, gone): bits of the repeated windows from byte `at` on, for rows of the given id and text hash."""
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_buckets = size // BUCKET_BYTES + 1
+
+    def anchors(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
+        owner, _, _, hashes = fragments(texts, width)
+        return owner, hashes
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in text_chunks(batches):
+            shared = batch.column("hashes")
+            owner, start, windows, hashes = fragments(texts, width)
+            first, found = np.searchsorted(owner, np.arange(len(shared) + 1)), np.zeros(len(owner), bool)
+            for i, blobs in enumerate(shared.to_pylist()):
+                found[first[i]:first[i + 1]] = np.isin(hashes[first[i]:first[i + 1]], np.frombuffer(b"".join(blobs), np.uint64))
+            owner, start, windows, hashes = owner[found], start[found], windows[found], hashes[found]
+            sizes = windows + width - 1
+            ends = np.cumsum(sizes)
+            data = texts.data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + sizes, sizes)]
+            bucket = (hashes >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("owner").take(pa.array(owner)), batch.column("print").take(pa.array(owner)), pa.array(start - texts.offsets[owner]),
+                 pa.array(windows), pa.array(bucket.astype(np.int64)), binary_array(data, sizes)],
+                names=["owner", "print", "at", "windows", "bucket", "fragment"])
+
+    def sort(table: pa.Table) -> pa.Table:
+        fragment, first = table.column("fragment").combine_chunks(), table.column("first")
+        return pa.table({"fragment": fragment, "first": first, "earlier": earlier_windows(fragment, first.to_numpy(), width)})
+
+    shared = with_repeats(documents, repeated_windows(documents, width, anchors, bytes_each=16, with_first=True))
+    path = f"{work_root(documents.sparkSession)}/fragments-{uuid.uuid4().hex}"
+    (shared.where("hashes is not null")
+     .mapInArrow(cut, "owner long, print long, at long, windows long, bucket long, fragment binary").write.parquet(path))
+    found = documents.sparkSession.read.parquet(path)
+    distinct = found.groupBy("bucket", "fragment").agg(F.min("owner").alias("first"))
+    judged = distinct.groupBy("bucket").applyInArrow(sort, "fragment binary, first long, earlier long")
+    # A later document repeats every window of a fragment that an earlier one has in whole.
+    gone = F.when(F.col("owner") > F.col("first"), F.expr("shiftleft(1L, int(windows)) - 1")).otherwise(F.col("earlier"))
+    return found.join(judged, "fragment").select("owner", "print", "at", gone.alias("gone")).where("gone != 0")
 
 
 def remove_repeated_bytes(documents: DataFrame, width: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: doc_id, content (the bytes that stay), n_bytes, n_removed, n_spans."""
     documents = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    joined = with_repeats(documents, repeated_windows(documents, width, byte_windows, bytes_each=1))
+    # Rows that repeat an id are told apart by their texts.
+    documents = documents.withColumns({"owner": F.coalesce("doc_id", F.lit(int(_LAST))), "print": F.xxhash64("text")})
+    marks = repeated_fragments(documents, width).groupBy("owner", "print").agg(F.collect_list(F.struct("at", "gone")).alias("marks"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_chunks(batches):
-            found = batch.column("hashes").to_pylist()
-            owner, hashes = byte_windows(texts, width) if any(found) else (np.arange(0), np.zeros(0, np.uint64))
-            first = np.searchsorted(owner, np.arange(len(found) + 1))
-            kept, sizes, removed, spans = [], np.diff(texts.offsets), [], []
-            for i, blobs in enumerate(found):
-                data, runs = texts.data[texts.offsets[i]:texts.offsets[i + 1]], ()
-                if blobs:
-                    gone, runs = removed_runs(hashes[first[i]:first[i + 1]], blobs, width, len(data))
-                    data = data[~gone]
-                kept.append(data.tobytes())
-                removed.append(int(sizes[i]) - len(data))
-                spans.append(len(runs))
+            marks = batch.column("marks")
+            row = pc.list_parent_indices(marks).to_numpy()
+            at, bits = (x.to_numpy() for x in marks.flatten().flatten())
+            mark, window = np.nonzero(bits[:, None] >> np.arange(_MOST_WINDOWS) & 1)
+            gone = covered(texts.offsets[row[mark]] + at[mark] + window, width, len(texts.data))
+            opens = gone & ~np.append(False, gone[:-1])[:len(gone)]
+            edges = texts.offsets[:-1][np.diff(texts.offsets) > 0]
+            opens[edges] = gone[edges]
+            sizes, removed = np.diff(texts.offsets), texts.sums(gone)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in (sizes, removed, spans))],
+                [batch.column("doc_id"), binary_array(texts.data[~gone], sizes - removed), pa.array(sizes), pa.array(removed), pa.array(texts.sums(opens))],
                 names=["doc_id", "content", "n_bytes", "n_removed", "n_spans"])
 
-    return joined.mapInArrow(cut, "doc_id long, content binary, n_bytes long, n_removed long, n_spans long")
+    return documents.join(marks, ["owner", "print"], "left").mapInArrow(cut, "doc_id long, content binary, n_bytes long, n_removed long, n_spans long")

@@ -71,10 +71,11 @@ def word_windows(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     return texts.text_of_word[start], hashes
 
 
-def repeated_windows(documents: DataFrame, width: int, windows: Callable = word_windows, bytes_each: int = 7) -> DataFrame:
+def repeated_windows(documents: DataFrame, width: int, windows: Callable = word_windows, bytes_each: int = 7, with_first: bool = False) -> DataFrame:
     """(doc_id, hashes): windows of each document that also start in one with a smaller id.
 
-    bytes_each: about how many bytes of text there are to a window.
+    bytes_each: about how many bytes of text there are to a window; with_first:
+    also give the repeated windows of the first document that has them.
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = size // bytes_each // BUCKET_WINDOWS + 1
@@ -87,14 +88,20 @@ def repeated_windows(documents: DataFrame, width: int, windows: Callable = word_
             ids, hashes, later = split_repeats(owner_ids(batch.column("doc_id"))[owner], hashes)
             buckets = ((hashes >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)).astype(np.int64)
             buckets[later] = -1 - ids[later] % n_buckets  # settled here, only to be passed on
+            if with_first:
+                first = np.flatnonzero(later[1:] & ~later[:-1])
+                buckets = np.append(buckets, -1 - ids[first] % n_buckets)
+                ids, hashes = np.append(ids, ids[first]), np.append(hashes, hashes[first])
             yield _batch(list(packed_rows(buckets, ids, hashes)))
 
     def count(table: pa.Table) -> pa.Table:
         joined = [np.frombuffer(b"".join(table.column(c).to_pylist()), kind) for c, kind in (("ids", np.int64), ("counts", np.int32), ("hashes", np.uint64))]
         ids, hashes = np.repeat(joined[0], joined[1]), joined[2]
         if table.column("bucket")[0].as_py() >= 0:
-            ids, hashes, later = split_repeats(ids, hashes)
-            ids, hashes = ids[later], hashes[later]
+            ids, hashes, found = split_repeats(ids, hashes)
+            if with_first:
+                found[:-1] |= found[1:]
+            ids, hashes = ids[found], hashes[found]
         order = np.argsort(ids, kind="stable")
         ids, hashes = ids[order], hashes[order]
         cuts = [*np.flatnonzero(np.append(True, ids[1:] != ids[:-1])[:len(ids)]), len(ids)]

@@ -7,7 +7,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from meterline.llm import byte_dedup, components, embedding_dedup, line_dedup, near_dedup, substring_dedup
+from meterline.llm import byte_dedup, components, embedding_dedup, line_dedup, near_dedup, substring_dedup, suffixes
 
 
 def groups(nodes, linked) -> dict:
@@ -81,6 +81,13 @@ def test_bytes_equal_brute_force(documents, texts):
         (i, bytes(b for b, g in zip(own, gone[i]) if not g), len(own), sum(gone[i]), runs(gone[i])) for i, own in data.items()}
 
 
+def test_suffix_order_equals_sorting():
+    rng = np.random.default_rng(4)
+    for n in [*range(30), 200, 201, 202]:
+        for letters in (rng.integers(0, 3, n), np.zeros(n, int), np.arange(n) % 4, rng.integers(0, 2**40, n)):
+            assert suffixes.suffix_order(letters).tolist() == sorted(range(n), key=lambda i: letters[i:].tolist())
+
+
 def test_lines_equal_brute_force(documents, texts):
     seen, want = set(), {}
     for i in sorted(texts):
