@@ -12,7 +12,8 @@ Each bucket's distinct fragments are joined and their suffixes sorted by a diffe
 cover; neighbours that agree in their first `width` bytes are equal windows.
 
 Anchors are compared by 64-bit hashes, which can only add windows to be sorted;
-windows are compared byte by byte.
+windows are compared byte by byte. Documents find their fragments' results by bucket
+and 64-bit hash.
 
 Null texts count as empty. Rows that repeat an id never count as each other's
 repeats, and those with a null id count as the largest. Other columns are ignored.
@@ -20,7 +21,6 @@ repeats, and those with a null id count as the largest. Other columns are ignore
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -29,10 +29,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.substring_dedup import _LAST, repeated_windows, with_repeats
+from meterline.llm.substring_dedup import _LAST, repeated_windows
 from meterline.llm.suffixes import suffix_order
-from meterline.llm.text_arrays import Texts, covered, text_chunks, window_hashes
-from meterline.session import work_root
+from meterline.llm.text_arrays import Texts, covered, range_hashes, text_chunks, window_hashes
 
 BUCKET_BYTES = 4_000_000  # of documents; what may repeat is a part of them
 _MOST_WINDOWS = 62  # of a fragment, as one long has a bit for each
@@ -69,11 +68,8 @@ def binary_array(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
 
 
-def earlier_windows(fragment: pa.Array, first: np.ndarray, width: int) -> np.ndarray:
-    """For each fragment, bits of the windows that another one has from a smaller document."""
-    sizes = pc.binary_length(fragment).to_numpy()
-    begin = np.append(0, np.cumsum(sizes + 1))
-    text = np.frombuffer(b"\0".join(fragment.to_pylist()), np.uint8)
+def earlier_windows(text: np.ndarray, begin: np.ndarray, sizes: np.ndarray, first: np.ndarray, width: int) -> np.ndarray:
+    """For each fragment of the text, bits of the windows that another one has from a smaller document."""
     owner = np.repeat(np.arange(len(sizes)), sizes + 1)[:len(text)]
     at = suffix_order(text.astype(np.int64))
     at = at[at - begin[owner[at]] <= sizes[owner[at]] - width]
@@ -90,62 +86,75 @@ def earlier_windows(fragment: pa.Array, first: np.ndarray, width: int) -> np.nda
     return bits
 
 
-def repeated_fragments(documents: DataFrame, width: int) -> DataFrame:
-    """(owner, print, at, gone): bits of the repeated windows from byte `at` on, for rows of the given id and text hash."""
-    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = size // BUCKET_BYTES + 1
+def anchors(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the hash of every anchor."""
+    owner, _, _, hashes = fragments(texts, width)
+    return owner, hashes
 
-    def anchors(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
-        owner, _, _, hashes = fragments(texts, width)
-        return owner, hashes
 
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_chunks(batches):
-            shared = batch.column("hashes")
-            owner, start, windows, hashes = fragments(texts, width)
-            first, found = np.searchsorted(owner, np.arange(len(shared) + 1)), np.zeros(len(owner), bool)
-            for i, blobs in enumerate(shared.to_pylist()):
-                found[first[i]:first[i + 1]] = np.isin(hashes[first[i]:first[i + 1]], np.frombuffer(b"".join(blobs), np.uint64))
-            owner, start, windows, hashes = owner[found], start[found], windows[found], hashes[found]
+def repeated_fragments(shared: DataFrame, width: int, n_buckets: int) -> DataFrame:
+    """(owner, print, at, gone): bits of the repeated windows from byte `at` on.
+
+    shared: owner, print, text, and as `hashes` the anchors that other documents have, too.
+    """
+    def cut(batches: Iterable[pa.RecordBatch], whole: bool) -> Iterator[pa.RecordBatch]:
+        for batch, texts in text_chunks(b.filter(b.column("hashes").is_valid()) for b in batches):
+            text, start, windows, hashes = fragments(texts, width)
+            first, found = np.searchsorted(text, np.arange(len(batch) + 1)), np.zeros(len(text), bool)
+            for a, b, blobs in zip(first, first[1:], batch.column("hashes").to_pylist()):
+                found[a:b] = np.isin(hashes[a:b], np.frombuffer(b"".join(blobs), np.uint64))
+            text, start, windows, hashes = text[found], start[found], windows[found], hashes[found]
             sizes = windows + width - 1
-            ends = np.cumsum(sizes)
-            data = texts.data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + sizes, sizes)]
-            bucket = (hashes >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("owner").take(pa.array(owner)), batch.column("print").take(pa.array(owner)), pa.array(start - texts.offsets[owner]),
-                 pa.array(windows), pa.array(bucket.astype(np.int64)), binary_array(data, sizes)],
-                names=["owner", "print", "at", "windows", "bucket", "fragment"])
+            columns = {"bucket": pa.array(((hashes >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)).astype(np.int64)),
+                       "owner": batch.column("owner").take(pa.array(text))}
+            if whole:
+                ends = np.cumsum(sizes)
+                data = texts.data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + sizes, sizes)]
+                columns["fragment"] = binary_array(data, sizes)
+            else:
+                columns |= {"content": pa.array(range_hashes(texts.values, start, start + sizes).view(np.int64)),
+                            "print": batch.column("print").take(pa.array(text)),
+                            "at": pa.array(start - texts.offsets[text]), "windows": pa.array(windows.astype(np.int32))}
+            yield pa.RecordBatch.from_pydict(columns)
 
     def sort(table: pa.Table) -> pa.Table:
-        fragment, first = table.column("fragment").combine_chunks(), table.column("first")
-        return pa.table({"fragment": fragment, "first": first, "earlier": earlier_windows(fragment, first.to_numpy(), width)})
-
-    shared = with_repeats(documents, repeated_windows(documents, width, anchors, bytes_each=16, with_first=True))
-    path = f"{work_root(documents.sparkSession)}/fragments-{uuid.uuid4().hex}"
-    (shared.where("hashes is not null")
-     .mapInArrow(cut, "owner long, print long, at long, windows long, bucket long, fragment binary").write.parquet(path))
-    found = documents.sparkSession.read.parquet(path)
-    distinct = found.groupBy("bucket", "fragment").agg(F.min("owner").alias("first"))
-    judged = distinct.groupBy("bucket").applyInArrow(sort, "fragment binary, first long, earlier long")
+        fragment, first = table.column("fragment"), table.column("first")
+        sizes = pc.binary_length(fragment).to_numpy().astype(np.int64)
+        begin = np.append(0, np.cumsum(sizes + 1))
+        text = np.frombuffer(b"\0".join(fragment.to_pylist()), np.uint8)
+        content = range_hashes(Texts(text, begin).values, begin[:-1], begin[:-1] + sizes)
+        return pa.table({"bucket": table.column("bucket"), "content": content.view(np.int64), "first": first,
+                         "earlier": earlier_windows(text, begin, sizes, first.to_numpy(), width)})
+
+    distinct = (shared.mapInArrow(lambda batches: cut(batches, True), "bucket long, owner long, fragment binary")
+                .groupBy("bucket", "fragment").agg(F.min("owner").alias("first")))
+    judged = distinct.groupBy("bucket").applyInArrow(sort, "bucket long, content long, first long, earlier long")
+    found = shared.mapInArrow(lambda batches: cut(batches, False), "bucket long, owner long, content long, print long, at long, windows int")
     # A later document repeats every window of a fragment that an earlier one has in whole.
-    gone = F.when(F.col("owner") > F.col("first"), F.expr("shiftleft(1L, int(windows)) - 1")).otherwise(F.col("earlier"))
-    return found.join(judged, "fragment").select("owner", "print", "at", gone.alias("gone")).where("gone != 0")
+    gone = F.when(F.col("owner") > F.col("first"), F.expr("shiftleft(1L, windows) - 1")).otherwise(F.col("earlier"))
+    return found.join(judged, ["bucket", "content"]).select("owner", "print", "at", gone.alias("gone")).where("gone != 0")
 
 
 def remove_repeated_bytes(documents: DataFrame, width: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: doc_id, content (the bytes that stay), n_bytes, n_removed, n_spans."""
     documents = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    # Rows that repeat an id are told apart by their texts.
-    documents = documents.withColumns({"owner": F.coalesce("doc_id", F.lit(int(_LAST))), "print": F.xxhash64("text")})
-    marks = repeated_fragments(documents, width).groupBy("owner", "print").agg(F.collect_list(F.struct("at", "gone")).alias("marks"))
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    hashes = repeated_windows(documents, width, anchors, bytes_each=16, with_first=True)
+    hashes = hashes.groupBy(F.col("doc_id").alias("owner")).agg(F.collect_list("hashes").alias("hashes"))
+    # Rows that repeat an id are told apart by their texts. Both uses of `shared` take all its
+    # columns and join by owner alone, so that texts are shuffled once.
+    shared = documents.withColumns({"owner": F.coalesce("doc_id", F.lit(int(_LAST))), "print": F.xxhash64("text")}).join(hashes, "owner", "left")
+    marks = repeated_fragments(shared, width, size // BUCKET_BYTES + 1)
+    marks = marks.groupBy("owner").agg(F.collect_list(F.struct("print", "at", "gone")).alias("marks"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_chunks(batches):
             marks = batch.column("marks")
             row = pc.list_parent_indices(marks).to_numpy()
-            at, bits = (x.to_numpy() for x in marks.flatten().flatten())
-            mark, window = np.nonzero(bits[:, None] >> np.arange(_MOST_WINDOWS) & 1)
-            gone = covered(texts.offsets[row[mark]] + at[mark] + window, width, len(texts.data))
+            text, at, bits = (x.to_numpy() for x in marks.flatten().flatten())
+            own = text == batch.column("print").to_numpy()[row]
+            mark, window = np.nonzero(bits[own, None] >> np.arange(_MOST_WINDOWS) & 1)
+            gone = covered((texts.offsets[row] + at)[own][mark] + window, width, len(texts.data))
             opens = gone & ~np.append(False, gone[:-1])[:len(gone)]
             edges = texts.offsets[:-1][np.diff(texts.offsets) > 0]
             opens[edges] = gone[edges]
@@ -154,4 +163,4 @@ def remove_repeated_bytes(documents: DataFrame, width: int = 50, key: str = "doc
                 [batch.column("doc_id"), binary_array(texts.data[~gone], sizes - removed), pa.array(sizes), pa.array(removed), pa.array(texts.sums(opens))],
                 names=["doc_id", "content", "n_bytes", "n_removed", "n_spans"])
 
-    return documents.join(marks, ["owner", "print"], "left").mapInArrow(cut, "doc_id long, content binary, n_bytes long, n_removed long, n_spans long")
+    return shared.join(marks, "owner", "left").mapInArrow(cut, "doc_id long, content binary, n_bytes long, n_removed long, n_spans long")
