@@ -33,7 +33,7 @@ from meterline.llm.substring_dedup import _LAST, repeated_windows
 from meterline.llm.suffixes import suffix_order
 from meterline.llm.text_arrays import Texts, covered, range_hashes, text_chunks, window_hashes
 
-BUCKET_BYTES = 4_000_000  # of documents; what may repeat is a part of them
+BUCKET_BYTES = 1_000_000  # of documents; what may repeat is a part of them
 _MOST_WINDOWS = 62  # of a fragment, as one long has a bit for each
 
 
