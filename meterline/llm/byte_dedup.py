@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from meterline.llm.substring_dedup import _LAST, repeated_windows
 from meterline.llm.suffixes import suffix_order
-from meterline.llm.text_arrays import Texts, covered, range_hashes, text_chunks, window_hashes
+from meterline.llm.text_arrays import Texts, covered, mix, range_hashes, text_chunks, window_hashes
 
 BUCKET_BYTES = 1_000_000  # of documents; what may repeat is a part of them
 _MOST_WINDOWS = 62  # of a fragment, as one long has a bit for each
@@ -59,7 +59,8 @@ def fragments(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     run = np.flatnonzero(new)
     since = np.arange(len(start)) - np.repeat(run, np.diff(np.append(run, len(start))))
     cut = np.flatnonzero(since % span == 0)  # an anchor that repeats at once, as in a row of equal letters
-    return owner[cut], start[cut], np.diff(np.append(cut, len(start))), anchors[cut]
+    # The smallest hashes are not spread evenly.
+    return owner[cut], start[cut], np.diff(np.append(cut, len(start))), mix(anchors[cut])
 
 
 def binary_array(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
