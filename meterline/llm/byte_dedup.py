@@ -11,7 +11,7 @@ The others, cut into fragments of windows with one anchor, are dealt out by anch
 Each bucket's distinct fragments are joined and their suffixes sorted by a difference
 cover; neighbours that agree in their first `width` bytes are equal windows.
 
-Anchors are compared by 64-bit hashes, which can only add windows to be sorted;
+Anchors are compared by short hashes, which can only add windows to be sorted;
 windows are compared byte by byte. Documents find their fragments' results by bucket
 and 64-bit hash.
 
@@ -50,7 +50,7 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
 
 def fragments(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows with one anchor: their text, first byte, number of windows, and the anchor's hash."""
-    span = min(width // 2 + 1, _MOST_WINDOWS)
+    span = min(width * 2 // 3 + 1, _MOST_WINDOWS)
     anchors = sliding_min(window_hashes(texts.values, width - span + 1), span)
     owner = np.repeat(np.arange(len(texts.offsets) - 1), np.diff(texts.offsets))
     start = np.flatnonzero(owner[:len(anchors)] == owner[width - 1:]) if len(anchors) else np.arange(0)
@@ -99,12 +99,23 @@ def repeated_fragments(shared: DataFrame, width: int, n_buckets: int) -> DataFra
     shared: owner, print, text, and as `hashes` the anchors that other documents have, too.
     """
     def cut(batches: Iterable[pa.RecordBatch], whole: bool) -> Iterator[pa.RecordBatch]:
+        seen, last = np.zeros(0, np.uint64), -2**63
         for batch, texts in text_chunks(b.filter(b.column("hashes").is_valid()) for b in batches):
             text, start, windows, hashes = fragments(texts, width)
             first, found = np.searchsorted(text, np.arange(len(batch) + 1)), np.zeros(len(text), bool)
             for a, b, blobs in zip(first, first[1:], batch.column("hashes").to_pylist()):
-                found[a:b] = np.isin(hashes[a:b], np.frombuffer(b"".join(blobs), np.uint64))
-            text, start, windows, hashes = text[found], start[found], windows[found], hashes[found]
+                found[a:b] = np.isin(hashes[a:b].astype(np.uint32), np.frombuffer(b"".join(blobs), np.uint32))
+            content = range_hashes(texts.values, start, start + windows + width - 1)
+            if whole:  # once a task, as long as ids come in order
+                ids = batch.column("owner").to_numpy()
+                if len(ids) and ids[0] >= last and (ids[1:] >= ids[:-1]).all():
+                    at = np.flatnonzero(found)
+                    own, first = np.unique(content[at], return_index=True)
+                    found[:] = False
+                    found[at[first[~np.isin(own, seen)]]] = True
+                    seen = np.union1d(seen, own)
+                last = max(last, ids.max(initial=last))
+            text, start, windows, hashes, content = (x[found] for x in (text, start, windows, hashes, content))
             sizes = windows + width - 1
             columns = {"bucket": pa.array(((hashes >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)).astype(np.int64)),
                        "owner": batch.column("owner").take(pa.array(text))}
@@ -113,24 +124,25 @@ def repeated_fragments(shared: DataFrame, width: int, n_buckets: int) -> DataFra
                 data = texts.data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + sizes, sizes)]
                 columns["fragment"] = binary_array(data, sizes)
             else:
-                columns |= {"content": pa.array(range_hashes(texts.values, start, start + sizes).view(np.int64)),
+                columns |= {"content": pa.array(content.view(np.int64)),
                             "print": batch.column("print").take(pa.array(text)),
                             "at": pa.array(start - texts.offsets[text]), "windows": pa.array(windows.astype(np.int32))}
             yield pa.RecordBatch.from_pydict(columns)
 
     def sort(table: pa.Table) -> pa.Table:
-        fragment, first = table.column("fragment"), table.column("first")
+        bucket = table.column("bucket")[0]
+        table = table.group_by("fragment").aggregate([("owner", "min")])
+        fragment, first = table.column("fragment"), table.column("owner_min")
         sizes = pc.binary_length(fragment).to_numpy().astype(np.int64)
         begin = np.append(0, np.cumsum(sizes + 1))
         text = np.frombuffer(b"\0".join(fragment.to_pylist()), np.uint8)
         content = range_hashes(Texts(text, begin).values, begin[:-1], begin[:-1] + sizes)
-        return pa.table({"bucket": table.column("bucket"), "content": content.view(np.int64), "first": first,
+        return pa.table({"bucket": pa.repeat(bucket, len(table)), "content": content.view(np.int64), "first": first,
                          "earlier": earlier_windows(text, begin, sizes, first.to_numpy(), width)})
 
-    distinct = (shared.mapInArrow(lambda batches: cut(batches, True), "bucket long, owner long, fragment binary")
-                .groupBy("bucket", "fragment").agg(F.min("owner").alias("first")))
-    judged = distinct.groupBy("bucket").applyInArrow(sort, "bucket long, content long, first long, earlier long")
-    found = shared.mapInArrow(lambda batches: cut(batches, False), "bucket long, owner long, content long, print long, at long, windows int")
+    judged = (shared.mapInArrow(lambda batches: cut(batches, True), "bucket long, owner long, fragment binary")
+              .groupBy("bucket").applyInArrow(sort, "bucket long, content long, first long, earlier long"))
+    found = shared.mapInArrow(lambda batches: cut(batches, False), "bucket long, owner long, content long, print int, at long, windows int")
     # A later document repeats every window of a fragment that an earlier one has in whole.
     gone = F.when(F.col("owner") > F.col("first"), F.expr("shiftleft(1L, windows) - 1")).otherwise(F.col("earlier"))
     return found.join(judged, ["bucket", "content"]).select("owner", "print", "at", gone.alias("gone")).where("gone != 0")
@@ -140,11 +152,11 @@ def remove_repeated_bytes(documents: DataFrame, width: int = 50, key: str = "doc
     """One row per document: doc_id, content (the bytes that stay), n_bytes, n_removed, n_spans."""
     documents = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    hashes = repeated_windows(documents, width, anchors, bytes_each=16, with_first=True)
+    hashes = repeated_windows(documents, width, anchors, bytes_each=20, with_first=True, kind=np.uint32)
     hashes = hashes.groupBy(F.col("doc_id").alias("owner")).agg(F.collect_list("hashes").alias("hashes"))
     # Rows that repeat an id are told apart by their texts. Both uses of `shared` take all its
     # columns and join by owner alone, so that texts are shuffled once.
-    shared = documents.withColumns({"owner": F.coalesce("doc_id", F.lit(int(_LAST))), "print": F.xxhash64("text")}).join(hashes, "owner", "left")
+    shared = documents.withColumns({"owner": F.coalesce("doc_id", F.lit(int(_LAST))), "print": F.hash("text")}).join(hashes, "owner", "left")
     marks = repeated_fragments(shared, width, size // BUCKET_BYTES + 1)
     marks = marks.groupBy("owner").agg(F.collect_list(F.struct("print", "at", "gone")).alias("marks"))
 

@@ -71,11 +71,13 @@ def word_windows(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     return texts.text_of_word[start], hashes
 
 
-def repeated_windows(documents: DataFrame, width: int, windows: Callable = word_windows, bytes_each: int = 7, with_first: bool = False) -> DataFrame:
+def repeated_windows(documents: DataFrame, width: int, windows: Callable = word_windows, bytes_each: int = 7,
+                     with_first: bool = False, kind: type = np.uint64) -> DataFrame:
     """(doc_id, hashes): windows of each document that also start in one with a smaller id.
 
     bytes_each: about how many bytes of text there are to a window; with_first:
-    also give the repeated windows of the first document that has them.
+    also give the repeated windows of the first document that has them; kind: of
+    the hashes within a bucket, where np.uint32 suffices for a first selection.
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = size // bytes_each // BUCKET_WINDOWS + 1
@@ -92,10 +94,10 @@ def repeated_windows(documents: DataFrame, width: int, windows: Callable = word_
                 first = np.flatnonzero(later[1:] & ~later[:-1])
                 buckets = np.append(buckets, -1 - ids[first] % n_buckets)
                 ids, hashes = np.append(ids, ids[first]), np.append(hashes, hashes[first])
-            yield _batch(list(packed_rows(buckets, ids, hashes)))
+            yield _batch(list(packed_rows(buckets, ids, hashes.astype(kind))))
 
     def count(table: pa.Table) -> pa.Table:
-        joined = [np.frombuffer(b"".join(table.column(c).to_pylist()), kind) for c, kind in (("ids", np.int64), ("counts", np.int32), ("hashes", np.uint64))]
+        joined = [np.frombuffer(b"".join(table.column(c).to_pylist()), kind) for c, kind in (("ids", np.int64), ("counts", np.int32), ("hashes", kind))]
         ids, hashes = np.repeat(joined[0], joined[1]), joined[2]
         if table.column("bucket")[0].as_py() >= 0:
             ids, hashes, found = split_repeats(ids, hashes)
