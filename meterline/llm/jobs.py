@@ -9,7 +9,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.llm import byte_dedup, embedding_dedup, line_dedup, mixing, near_dedup, packing, ppm_scoring, quality_rules, substring_dedup, warc
+from meterline.llm import byte_bpe, byte_dedup, embedding_dedup, line_dedup, mixing, near_dedup, packing, ppm_scoring, quality_rules, substring_dedup, warc
 from meterline.llm.components import settle
 from meterline.session import work_root
 from meterline.sources.tables import read_table
@@ -78,3 +78,11 @@ def documents_without_repeated_bytes(spark: SparkSession, tables_dir: str) -> Da
     """What removing every 50-byte string of an earlier document leaves of each one."""
     rows = byte_dedup.remove_repeated_bytes(read_table(spark, tables_dir, "documents"), width=50)
     return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("content", 256).alias("kept_sha256"))
+
+
+def byte_encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's token ids under a byte-level vocabulary, and the bytes that they decode to, as digests."""
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    rows = byte_bpe.decode(byte_bpe.encode(read_table(spark, tables_dir, "documents"), ranks), ranks)
+    return rows.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                       F.sha2("content", 256).alias("decoded_sha256"))
