@@ -210,8 +210,8 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("ids")
-            flat, ends = ids.values.to_numpy().tolist(), ids.offsets.to_pylist()
-            content = [b"".join(map(tokens.__getitem__, flat[a:b])) for a, b in zip(ends, ends[1:])]
+            flat, ends = ids.values.to_numpy(), ids.offsets.to_pylist()
+            content = [b"".join(map(tokens.__getitem__, flat[a:b].tolist())) for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, pa.array(content, pa.binary())], names=["doc_id", "ids", "content"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, content binary")
