@@ -37,7 +37,8 @@ from meterline.llm.text_arrays import Texts, range_hashes, text_chunks
 OTHER, LETTER, DIGIT, SPACE = range(4)
 # Contractions by their letters after the apostrophe.
 CONTRACTIONS = ["s", "t", "re", "ve", "m", "ll", "d"]
-_KNOWN_PIECES = 500_000
+_KNOWN_PIECES = 100_000
+_CHUNK_BYTES = 1 << 19
 
 
 @lru_cache(maxsize=1)
@@ -154,11 +155,12 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class Encoder:
-    """Encodes chunks of texts, and remembers pieces that it had to merge."""
+    """Encodes chunks of texts, and remembers pieces that it had to merge, for as long as they keep coming."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary: Vocabulary = vocabulary
         self.known: dict[bytes, bytes] = {}  # ids as 32-bit numbers
+        self.older: dict[bytes, bytes] = {}
 
     def ids(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and where each text's begin."""
@@ -167,12 +169,12 @@ class Encoder:
         ids = self.vocabulary.ids(texts.data, start, end)
         misses, data, merged = np.flatnonzero(ids < 0), texts.data.tobytes(), []
         if len(self.known) > _KNOWN_PIECES:
-            self.known.clear()
+            self.older, self.known = self.known, {}
         for a, b in zip(start[misses].tolist(), end[misses].tolist()):
             piece = data[a:b]
             found = self.known.get(piece)
             if found is None:
-                found = self.known[piece] = np.array(self.vocabulary.merged(piece), np.int32).tobytes()
+                found = self.known[piece] = self.older.get(piece) or np.array(self.vocabulary.merged(piece), np.int32).tobytes()
             merged.append(found)
         sizes = np.ones(len(ids), np.int64)
         sizes[misses] = np.fromiter(map(len, merged), np.int64, len(merged)) // 4
@@ -190,17 +192,30 @@ def kept_encoder(vocabulary: bytes) -> Encoder:
     return Encoder(pickle.loads(vocabulary))
 
 
-def encode(documents: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: doc_id and its token ids."""
+def _decoded(ids: pa.ListArray, tokens: dict[int, bytes]) -> pa.Array:
+    """The bytes that each list of ids stands for."""
+    flat, ends = ids.values.to_numpy(), ids.offsets.to_pylist()
+    return pa.array([b"".join(map(tokens.__getitem__, flat[a:b].tolist())) for a, b in zip(ends, ends[1:])], pa.binary())
+
+
+def encode(documents: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text: str = "text", decoded: bool = False) -> DataFrame:
+    """One row per document: doc_id and its token ids.
+
+    decoded: also return what the ids decode to, in a column `content`, to compare it with the text.
+    """
     vocabulary = pickle.dumps(Vocabulary(ranks))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = kept_encoder(vocabulary)
-        for part, texts in text_chunks(batches):
+        for part, texts in text_chunks(batches, most=_CHUNK_BYTES):
             flat, offsets = encoder.ids(texts)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))], names=["doc_id", "ids"])
+            columns = {"doc_id": part.column("doc_id"), "ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))}
+            if decoded:
+                columns["content"] = _decoded(columns["ids"], encoder.vocabulary.tokens)
+            yield pa.RecordBatch.from_pydict(columns)
 
-    return documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(run, "doc_id long, ids array<int>")
+    schema = "doc_id long, ids array<int>" + ", content binary" * decoded
+    return documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(run, schema)
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -209,9 +224,6 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("ids")
-            flat, ends = ids.values.to_numpy(), ids.offsets.to_pylist()
-            content = [b"".join(map(tokens.__getitem__, flat[a:b].tolist())) for a, b in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, pa.array(content, pa.binary())], names=["doc_id", "ids", "content"])
+            yield batch.append_column("content", _decoded(batch.column("ids"), tokens))
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, content binary")

@@ -83,6 +83,6 @@ def documents_without_repeated_bytes(spark: SparkSession, tables_dir: str) -> Da
 def byte_encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's token ids under a byte-level vocabulary, and the bytes that they decode to, as digests."""
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    rows = byte_bpe.decode(byte_bpe.encode(read_table(spark, tables_dir, "documents"), ranks), ranks)
+    rows = byte_bpe.encode(read_table(spark, tables_dir, "documents"), ranks, decoded=True)
     return rows.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                        F.sha2("content", 256).alias("decoded_sha256"))
