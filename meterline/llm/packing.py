@@ -40,8 +40,9 @@ _KNOWN_WORDS = 500_000
 class WordTokenizer:
     """Tokenizes each distinct word once.
 
-    For tokenizers that ignore case, drop white space, and never join letters
-    with a comma or full stop.
+    For tokenizers that drop white space and never join letters with a comma or
+    full stop. Words that differ in case are distinct: special tokens and some
+    combined characters are read before the tokenizer lowers the case.
     """
 
     def __init__(self, definition: str):
@@ -150,7 +151,7 @@ def pack(documents: DataFrame, tokenizer_file: str, size: int = 2048, key: str =
         def batch(rows: list[tuple]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*rows)], names=names)
 
-        for part, texts in text_chunks(batches, fold_case=True, split_stops=True):
+        for part, texts in text_chunks(batches, split_stops=True):
             rows = []
             for doc_id, ids in zip(part.column("doc_id").to_pylist(), tokenizer.ids(texts)):
                 rows += packer.add(doc_id, np.append(ids, np.uint32(END_ID)))

@@ -81,6 +81,21 @@ def test_packed_pieces_restore_every_document(documents, texts):
     assert filled.max() <= 256 and (filled < 256).sum() <= documents.rdd.getNumPartitions()
 
 
+def test_words_that_differ_in_case_keep_their_own_ids(spark):
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(file)
+    # Made-up texts; the first and second of each pair have other ids.
+    texts = ["a <|ENDOFTEXT|> b", "a <|endoftext|> b", "J\u030c x", "j\u030c x", "<|EndOfText|>", "<|startoftext|>", "<|STARTOFTEXT|>"]
+    ids = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert ids[0] != ids[1]
+    for order in (1, -1):  # whichever a worker meets first
+        rows = spark.createDataFrame(list(enumerate(texts))[::order], "doc_id long, text string").coalesce(1)
+        got = {r.doc_id: r.ids_crc32 for r in packing.pack(rows, file).collect()}
+        assert got == {i: zlib.crc32(np.array([*own, packing.END_ID], np.uint32).tobytes()) for i, own in enumerate(ids)}
+
+
 def test_archives_return_what_was_written(spark, scratch):
     shared = "<p>WARC/1.1\r\n\r\nContent-Length: 5\r\n\r\né</p>" * 40  # looks like records
     made_up = [(1, "http://a/x y", shared), (2, None, shared), (3, "http://a/3", None), (4, "http://a/4", "short"), (5, "http://a/4", "short"), (6, "http://b", shared), (-7, "http://b", "z" * 2000)]
