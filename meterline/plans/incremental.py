@@ -46,13 +46,13 @@ def incremental_metrics(stg: DataFrame, table_dir: str) -> DataFrame:
     return enrich.without_month_partition(spark.read.parquet(table_dir))
 
 
-def rebuild_marts(enriched: DataFrame, zones: DataFrame, root: str) -> dict[str, DataFrame]:
-    """Rebuild the three marts in full from the enriched table."""
+def rebuild_marts(enriched: DataFrame, zones: DataFrame, root: str, record: dict | None = None) -> dict[str, DataFrame]:
+    """Rebuild the three marts in full from the enriched table; `record` is kept with each version."""
     built = {}
     for name, df in (("daily_summary", marts.daily_summary(enriched)),
                      ("hourly_patterns", marts.hourly_patterns(enriched)),
                      ("zone_analysis", marts.zone_analysis(enriched, zones))):
-        built[name], _ = materialize_table(df, root, "final", name)
+        built[name], _ = materialize_table(df, root, "final", name, record=record)
     return built
 
 

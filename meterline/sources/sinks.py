@@ -5,14 +5,20 @@ version folder; readers take the newest version carrying a ``_PUBLISHED``
 marker. The previous version therefore keeps serving until the new one is
 written (and, in the full build, checked), and a failed build leaves it
 untouched. Folders are only ever created, never deleted, by this module.
+
+The marker also says what the version holds: its rows, the trips they stand for,
+and whatever the builder adds, such as the newest load that it covers. The counts
+are taken while the rows are written, and monitoring reads them from there.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 PUBLISHED_MARKER = "_PUBLISHED"
 
@@ -36,10 +42,27 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file; fails if it exists."""
     fs, jpath = _fs(spark, path)
-    fs.create(jpath, True).close()
+    out = fs.create(jpath, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, jpath = _fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def move_new(spark: SparkSession, source: str, target: str) -> bool:
+    """Give a file its final name in one step; False if the name is taken."""
+    fs, jpath = _fs(spark, target)
+    return not fs.exists(jpath) and bool(fs.rename(_fs(spark, source)[1], jpath))
 
 
 def new_version_name() -> str:
@@ -57,28 +80,41 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def write_version(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write a complete table version to a new folder and read it back."""
-    writer = df.write.mode("errorifexists")
+def write_measured(df: DataFrame, path: str, measures: dict[str, Column], partition_by: list[str] | None = None) -> dict:
+    """Write a complete table to a new folder; returns aggregates of its rows, collected on the way."""
+    seen = Observation()
+    writer = df.observe(seen, *[column.alias(name) for name, column in measures.items()]).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    return seen.get
+
+
+def content_counts(df: DataFrame) -> dict[str, Column]:
+    """Rows, and the trips they stand for: one each, or the mart's own counts."""
+    counted = next((F.coalesce(F.sum(c), F.lit(0)) for c in ("trip_count", "total_trips") if c in df.columns), F.count(F.lit(1)))
+    return {"rows": F.count(F.lit(1)), "trips": counted}
+
+
+def write_version(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write a complete table version to a new folder and read it back."""
+    write_measured(df, path, {"rows": F.count(F.lit(1))}, partition_by)
     return df.sparkSession.read.parquet(path)
 
 
-def publish_version(spark: SparkSession, path: str) -> None:
-    """Mark a written version as the one readers should use."""
-    touch(spark, f"{path.rstrip('/')}/{PUBLISHED_MARKER}")
+def publish_version(spark: SparkSession, path: str, record: dict | None = None) -> None:
+    """Mark a written version as the one readers should use; `record` says what it holds."""
+    write_text(spark, f"{path.rstrip('/')}/{PUBLISHED_MARKER}", json.dumps(record or {}, default=str))
 
 
 def materialize_table(df: DataFrame, root: str, layer: str, name: str, publish: bool = True,
-                      partition_by: list[str] | None = None) -> tuple[DataFrame, str]:
+                      partition_by: list[str] | None = None, record: dict | None = None) -> tuple[DataFrame, str]:
     """Fully rebuild a table in its layer as a new version; returns (table, path)."""
     path = new_version_path(root, layer, name)
-    table = write_version(df, path, partition_by)
+    counts = write_measured(df, path, content_counts(df), partition_by)
     if publish:
-        publish_version(df.sparkSession, path)
-    return table, path
+        publish_version(df.sparkSession, path, {**counts, **(record or {})})
+    return df.sparkSession.read.parquet(path), path
 
 
 def latest_published(spark: SparkSession, root: str, layer: str, name: str) -> str | None:
@@ -93,3 +129,9 @@ def latest_published(spark: SparkSession, root: str, layer: str, name: str) -> s
 def read_published(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame | None:
     path = latest_published(spark, root, layer, name)
     return spark.read.parquet(path) if path else None
+
+
+def published_record(spark: SparkSession, root: str, layer: str, name: str) -> dict | None:
+    """What the newest published version of a table holds, without reading it; None if there is none."""
+    path = latest_published(spark, root, layer, name)
+    return json.loads(read_text(spark, f"{path}/{PUBLISHED_MARKER}") or "{}") if path else None
