@@ -12,8 +12,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.jobs.trips import enriched
+from meterline.jobs.trips import enriched, source_state
 from meterline.operators import monitoring
+from meterline.plans import layers
+from meterline.session import warehouse_root
 from meterline.sources.tables import read_table
 
 # Default reporting instant of the monitoring jobs (wall clock, no zone).
@@ -68,6 +70,18 @@ def load_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_freshness(spark: SparkSession, tables_dir: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
-    """Freshness of the raw load and row counts of every layer built from it."""
-    return monitoring.freshness_report(read_table(spark, tables_dir, "taxi_trips"),
-                                       enriched(spark, tables_dir), as_of)
+    """Freshness of the raw load and row counts of every layer built from it.
+
+    The counts come from what the published layers recorded, if all are up to date;
+    else they are taken from the trips.
+    """
+    raw, state = read_table(spark, tables_dir, "taxi_trips"), source_state(spark, tables_dir)
+    stored = layers.records(spark, warehouse_root(spark, tables_dir))
+    if all(record.items() >= state.items() for record in stored.values()):
+        return monitoring.freshness_from_counts(raw, {name: record["rows"] for name, record in stored.items()}, as_of)
+    return monitoring.freshness_report(raw, enriched(spark, tables_dir), as_of)
+
+
+def stale_tables(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Stored tables against the raw trips; ``root`` is where they are published, by default this folder's own place."""
+    return monitoring.stale_tables(read_table(spark, tables_dir, "taxi_trips"), layers.records(spark, root or warehouse_root(spark, tables_dir)))

@@ -1,20 +1,26 @@
-"""Report jobs over enriched trips and the marts, taking ``(spark, tables_dir)``."""
+"""Report jobs over enriched trips and the marts, taking ``(spark, tables_dir)``.
+
+Reports on a mart read it as published, as long as it is up to date.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.jobs.trips import enriched
-from meterline.operators import marts, reports
-from meterline.sources.tables import read_raw_trips, read_zones
+from meterline.jobs.trips import enriched, stored_mart
+from meterline.operators import reports
+from meterline.plans import layers
+from meterline.session import warehouse_root
+from meterline.sources.sinks import materialize_table, read_published
+from meterline.sources.tables import read_raw_trips, read_table, read_zones
 
 
 def _daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.daily_summary(enriched(spark, tables_dir))
+    return stored_mart(spark, tables_dir, "daily_summary")
 
 
 def _zones(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.zone_analysis(enriched(spark, tables_dir), read_zones(spark, tables_dir))
+    return stored_mart(spark, tables_dir, "zone_analysis")
 
 
 def cleaning_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,7 +40,7 @@ def borough_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def peak_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.peak_hours(marts.hourly_patterns(enriched(spark, tables_dir)))
+    return reports.peak_hours(stored_mart(spark, tables_dir, "hourly_patterns"))
 
 
 def weekday_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,3 +107,20 @@ def od_flows_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def od_flows_by_service_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.od_flows_by_service_zone(enriched(spark, tables_dir), read_zones(spark, tables_dir))
+
+
+def analysis_report(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """All figures of the analysis in one table, which is written beside the marts.
+
+    They come from the enriched trips and marts as published under ``root``, by
+    default this folder's own place; the raw trips are only counted.
+    """
+    root = root or warehouse_root(spark, tables_dir)
+    stored = {layer: read_published(spark, root, *place) for layer, place in layers.PUBLISHED.items()}
+    if missing := [layer for layer, table in stored.items() if table is None]:
+        raise FileNotFoundError(f"not published under {root}: {', '.join(missing)}")
+    rows = layers.records(spark, root)["int"].get("rows")
+    trips = stored["int"]
+    report = reports.analysis_report(read_table(spark, tables_dir, "taxi_trips"), trips, trips.count() if rows is None else rows,
+                                     stored["daily_summary"], stored["hourly_patterns"], stored["zone_analysis"])
+    return materialize_table(report.coalesce(1), root, "final", "analysis_report")[0]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.labels import ACCEPTED_PAYMENT_TYPES, ACCEPTED_RATE_CODES, ACCEPTED_VENDORS
 from meterline.operators import enrich, marts, quality, staging
+from meterline.plans import layers
 from meterline.session import warehouse_root
 from meterline.sources.sinks import materialize_table, materialize_view
 from meterline.sources.tables import conform_raw, read_raw_trips, read_table, read_zones
@@ -36,32 +37,49 @@ def staging_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize_view(cleaned(spark, tables_dir), STAGING_VIEW)
 
 
+def source_state(spark: SparkSession, tables_dir: str) -> dict:
+    return layers.source_state(read_table(spark, tables_dir, "taxi_trips"), read_zones(spark, tables_dir))
+
+
+def published(spark: SparkSession, tables_dir: str, layer: str, table: DataFrame) -> DataFrame:
+    return layers.publish_layer(layer, table, warehouse_root(spark, tables_dir), source_state(spark, tables_dir))
+
+
 def enriched_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched trips, rebuilt in full as a new table version partitioned by pickup month."""
-    table, _ = materialize_table(enrich.with_month_partition(enriched(spark, tables_dir)), warehouse_root(spark, tables_dir),
-                                 "int", "int_trip_metrics", partition_by=[enrich.MONTH_PARTITION])
-    return enrich.without_month_partition(table)
+    return published(spark, tables_dir, "int", enriched(spark, tables_dir))
 
 
 def daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily mart, rebuilt in full."""
-    mart = marts.daily_summary(enriched(spark, tables_dir))
-    table, _ = materialize_table(mart, warehouse_root(spark, tables_dir), "final", "daily_summary")
-    return table
+    return published(spark, tables_dir, "daily_summary", marts.daily_summary(enriched(spark, tables_dir)))
 
 
 def hourly_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hourly mart, rebuilt in full."""
-    mart = marts.hourly_patterns(enriched(spark, tables_dir))
-    table, _ = materialize_table(mart, warehouse_root(spark, tables_dir), "final", "hourly_patterns")
-    return table
+    return published(spark, tables_dir, "hourly_patterns", marts.hourly_patterns(enriched(spark, tables_dir)))
 
 
 def zone_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The zone mart, rebuilt in full."""
-    mart = marts.zone_analysis(enriched(spark, tables_dir), read_zones(spark, tables_dir))
-    table, _ = materialize_table(mart, warehouse_root(spark, tables_dir), "final", "zone_analysis")
-    return table
+    return published(spark, tables_dir, "zone_analysis", marts.zone_analysis(enriched(spark, tables_dir), read_zones(spark, tables_dir)))
+
+
+def stored_mart(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A mart as published, if trips and zones are still those it was built from; else computed from the trips."""
+    stored = layers.stored_layer(spark, warehouse_root(spark, tables_dir), name, source_state(spark, tables_dir))
+    if stored is not None:
+        return stored
+    trips = enriched(spark, tables_dir)
+    return marts.zone_analysis(trips, read_zones(spark, tables_dir)) if name == "zone_analysis" else getattr(marts, name)(trips)
+
+
+def fact_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enriched trips with the names of both their zones, published beside the marts."""
+    facts = marts.fact_trips(enriched(spark, tables_dir), read_zones(spark, tables_dir))
+    table, _ = materialize_table(enrich.with_month_partition(facts), warehouse_root(spark, tables_dir), "final", "fact_trips",
+                                 partition_by=[enrich.MONTH_PARTITION])
+    return enrich.without_month_partition(table)
 
 
 def rejected_trips_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -203,3 +203,11 @@ SELECT pu_location_id, total_trips FROM ({ZONE_ANALYSIS_SQL}) z
 WHERE pu_location_id IS NOT NULL
   AND pu_location_id NOT IN (SELECT LocationID FROM taxi_zones WHERE LocationID IS NOT NULL)
 """
+
+FACT_TRIPS_SQL = f"""
+SELECT e.*, p.Borough AS pu_borough, p.Zone AS pu_zone, p.service_zone AS pu_service_zone,
+       d.Borough AS do_borough, d.Zone AS do_zone, d.service_zone AS do_service_zone
+FROM ({ENRICHED_TRIPS_SQL}) e
+LEFT JOIN taxi_zones p ON p.LocationID = e.pu_location_id
+LEFT JOIN taxi_zones d ON d.LocationID = e.do_location_id
+"""

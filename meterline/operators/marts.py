@@ -91,6 +91,18 @@ def zone_lookup_join(df: DataFrame, zones: DataFrame, key: str = "pu_location_id
     return dimension_join(df, dim, key, "__zone_id", "left")
 
 
+def fact_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Every trip with the names of its pickup and dropoff zones: ``pu_borough``, ``pu_zone``, ``pu_service_zone``, and ``do_`` likewise.
+
+    The lookup is joined twice at trip level. It must have one row per id, or
+    trips would double; an id it lacks keeps its trip, with NULL names.
+    """
+    for side in ("pu", "do"):
+        named = zone_lookup_join(trips, zones, f"{side}_location_id")
+        trips = named.select(*trips.columns, *[F.col(c).alias(f"{side}_{c}") for c in ("borough", "zone", "service_zone")])
+    return trips
+
+
 def zone_analysis(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Per pickup zone id: lookup names, trips, mean distance and revenue, total revenue.
 

@@ -208,6 +208,18 @@ def mart_row_counts(trips: DataFrame) -> DataFrame:
         F.count_distinct("pickup_hour").alias("final_hourly_rows"))
 
 
+FRESHNESS_COUNTS = {"int": "staging_metric_rows", "daily_summary": "final_daily_rows", "zone_analysis": "final_zone_rows", "hourly_patterns": "final_hourly_rows"}
+
+
+def _freshness(last: DataFrame, as_of: dt.datetime) -> DataFrame:
+    checked = ntz_literal(as_of)
+    return last.select(
+        "last_load_at",
+        boundary_diff("HOUR", F.col("last_load_at"), checked).cast("bigint").alias("hours_since_last_load"),
+        *[F.col(n).cast("bigint").alias(n) for n in ("raw_rows", *FRESHNESS_COUNTS.values())],
+        checked.alias("checked_at"))
+
+
 def freshness_report(raw: DataFrame, trips: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Last raw load, clock hours since it, and row counts of raw, enriched and marts.
 
@@ -215,11 +227,35 @@ def freshness_report(raw: DataFrame, trips: DataFrame, as_of: dt.datetime) -> Da
     """
     last = (raw.agg(F.max("loaded_at").alias("last_load_at"), F.count(F.lit(1)).alias("raw_rows"))
             .withColumn("__k", F.lit(1)))
-    counts = mart_row_counts(trips).withColumn("__k", F.lit(1))
-    checked = ntz_literal(as_of)
-    names = ["raw_rows", "staging_metric_rows", "final_daily_rows", "final_zone_rows", "final_hourly_rows"]
-    return last.join(F.broadcast(counts), "__k").select(
-        "last_load_at",
-        boundary_diff("HOUR", F.col("last_load_at"), checked).cast("bigint").alias("hours_since_last_load"),
-        *[F.col(n).cast("bigint").alias(n) for n in names],
-        checked.alias("checked_at"))
+    return _freshness(last.join(F.broadcast(mart_row_counts(trips).withColumn("__k", F.lit(1))), "__k"), as_of)
+
+
+def freshness_from_counts(raw: DataFrame, rows: dict[str, int], as_of: dt.datetime) -> DataFrame:
+    """The same report with the layers' row counts as given, so that no trip is cleaned for it."""
+    last = raw.agg(F.max("loaded_at").alias("last_load_at"), F.count(F.lit(1)).alias("raw_rows"))
+    return _freshness(last.withColumns({column: F.lit(rows[layer]) for layer, column in FRESHNESS_COUNTS.items()}), as_of)
+
+
+def stale_tables(raw: DataFrame, stored: dict[str, dict]) -> DataFrame:
+    """Which stored tables lag behind the raw trips, by what each recorded at its build.
+
+    ``stored`` gives a table's ``rows``, ``trips`` and ``covers``, the newest load it
+    was built from; a table without them was never built. A raw file is missing from
+    a table if it was loaded later. Only the lineage columns of the trips are read.
+    """
+    files = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("n"), F.max("loaded_at").alias("newest"))
+    newest = F.max("newest")
+
+    def line(name: str, rows, trips, last, missing) -> Column:
+        return F.struct(F.lit(name).alias("table_name"), rows.cast("bigint").alias("row_count"), trips.cast("bigint").alias("trip_count"),
+                        last.cast("timestamp_ntz").alias("last_load_at"), missing.cast("bigint").alias("missing_files"))
+
+    total = F.coalesce(F.sum("n"), F.lit(0))
+    lines = [line("raw", total, total, newest, F.lit(0))]
+    for name, record in stored.items():
+        covers = F.lit(record.get("covers")).cast("timestamp_ntz")
+        later = F.count_if(F.col("source_file").isNotNull() & (covers.isNull() | (F.col("newest") > covers)))
+        lines.append(line(name, F.lit(record.get("rows", 0)), F.lit(record.get("trips", 0)), covers, later))
+    rows = files.agg(*[x.alias(f"t{k}") for k, x in enumerate(lines)])
+    return (rows.select(F.inline(F.array(*[f"t{k}" for k in range(len(lines))])))
+            .withColumn("status", F.when(F.col("missing_files") == 0, "current").otherwise("stale")))

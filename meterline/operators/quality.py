@@ -23,6 +23,7 @@ from meterline.functions.exprs import passes
 from meterline.functions.labels import (
     ACCEPTED_PAYMENT_TYPES, ACCEPTED_RATE_CODES, ACCEPTED_SERVICE_ZONES, ACCEPTED_VENDORS,
 )
+from meterline.sources.sinks import content_counts, write_measured
 
 ERROR = "error"
 WARN = "warn"
@@ -135,15 +136,29 @@ def _rows(pairs: list[tuple[Check, Column]]) -> Column:
         for ch, failures in pairs]))
 
 
+def violations(checks: Sequence[Check]) -> dict[Check, Column]:
+    """For each check that looks at single rows: the number of failing ones, to be collected while a table is written."""
+    return {ch: F.count_if(failing) for ch in checks if (failing := _row_violation(ch)) is not None}
+
+
+def write_checked(df: DataFrame, path: str, checks: Sequence[Check], partition_by: list[str] | None = None) -> tuple[dict, dict[Check, int]]:
+    """Write a table and run its row checks in the same pass: its rows and trips, and the failures of each such check."""
+    counted = violations(checks)
+    seen = write_measured(df, path, {**content_counts(df), **{f"check_{k}": c for k, c in enumerate(counted.values())}}, partition_by)
+    return {name: seen[name] for name in ("rows", "trips")}, {ch: seen[f"check_{k}"] for k, ch in enumerate(counted)}
+
+
 def evaluate_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check],
-                    count_rows: bool = False) -> DataFrame:
+                    count_rows: bool = False, known: Mapping[Check, int] | None = None) -> DataFrame:
     """Run the checks; one row per check: table, column, kind, failures, status.
 
     ``failures`` counts failing rows, or distinct offending values for
     ``unique`` and ``accepted_values``. ``status`` is ``pass`` or the check's
     severity (``warn`` / ``error``). With ``count_rows`` each table also gets a
     ``row_count`` row (its size in ``failures``), taken in the same fused pass.
+    Checks in ``known`` are not run again; it holds their failures.
     """
+    known = known or {}
     parts: list[DataFrame] = []
     order = {ch: i for i, ch in enumerate(checks)}
     by_table: dict[str, list[Check]] = {}
@@ -154,6 +169,10 @@ def evaluate_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check],
         fused: list[tuple[Check, Column]] = []
         if count_rows:
             fused.append((Check(table, "*", "row_count", severity="info"), F.count(F.lit(1))))
+        counted = [(*(getattr(ch, name) for name in ("table", "column", "kind")), known[ch], ch.severity) for ch in table_checks if ch in known]
+        if counted:
+            parts.append(df.sparkSession.createDataFrame(counted, "table_name string, column_name string, check_kind string, failures long, severity string"))
+        table_checks = [ch for ch in table_checks if ch not in known]
         for ch in table_checks:
             viol = _row_violation(ch)
             if viol is not None:
@@ -223,8 +242,8 @@ def default_checks() -> list[Check]:
 LAYER_TABLES = ["raw", "zones", "stg", "int", "daily_summary", "hourly_patterns", "zone_analysis"]
 
 
-def quality_suite(tables: Mapping[str, DataFrame], checks: Sequence[Check] | None = None) -> DataFrame:
-    """Run the declared checks (default: the trip build's 41) over the given tables."""
+def quality_suite(tables: Mapping[str, DataFrame], checks: Sequence[Check] | None = None, known: Mapping[Check, int] | None = None) -> DataFrame:
+    """Run the declared checks (default: the trip build's 41) over the given tables, but for those whose failures are known."""
     checks = list(checks) if checks is not None else default_checks()
     present = [ch for ch in checks if ch.table in tables and (ch.parent is None or ch.parent in tables)]
-    return (evaluate_checks(tables, present).orderBy("__ord").drop("__ord"))
+    return (evaluate_checks(tables, present, known=known).orderBy("__ord").drop("__ord"))

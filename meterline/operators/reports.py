@@ -9,8 +9,11 @@ take-ordered, and break ties on the row's key so results are deterministic.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from meterline.functions.exprs import cents, cents_to_decimal, count_where, pct
 from meterline.functions.joins import dimension_join
@@ -186,6 +189,43 @@ def unknown_zone_share(zone_mart: DataFrame) -> DataFrame:
                       pct(F.col("unknown_trips"), F.col("total_trips")).alias("unknown_share_pct"))
 
 
+# Report -> the column that names its rows; None for reports of one row.
+REPORT_ITEMS = {
+    "cleaning_yield": None, "global_kpis": None, "daily_activity": None, "yearly_growth": "year", "top_zones_by_revenue": "pu_location_id",
+    "borough_rollup": "borough", "peak_hours": "pickup_hour", "weekday_profile": "iso_weekday", "monthly_trend": "month",
+    "busiest_days": "trip_date", "quietest_days": "trip_date", "distance_mix": "categorie_distance", "day_period_mix": "periode_journee",
+    "payment_mix": "payment_type", "weekend_split": "day_type", "unknown_zone_share": None,
+}
+
+
+def yield_from_counts(raw_rows: DataFrame, clean_rows: int) -> DataFrame:
+    """The cleaning yield, given how many rows the cleaned table has; the raw rows are only counted."""
+    raw, clean = F.count(F.lit(1)), F.lit(clean_rows).cast("bigint")
+    return raw_rows.agg(raw.alias("raw_rows"), clean.alias("clean_rows"), (raw - clean).alias("removed_rows"), pct(raw - clean, raw).alias("removed_pct"))
+
+
+def figures(section: str, report: DataFrame) -> DataFrame:
+    """A report as rows (section, item, measure, value), one for each numeric column of each of its rows."""
+    key = REPORT_ITEMS[section]
+    item = F.col(key).cast("string") if key else F.lit("")
+    measures = [f.name for f in report.schema.fields if isinstance(f.dataType, NumericType) and f.name != key]
+    pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
+    return report.select(F.lit(section).alias("section"), item.alias("item"), F.inline(pairs))
+
+
+def analysis_report(raw: DataFrame, trips: DataFrame, clean_rows: int, daily: DataFrame, hourly: DataFrame, zone_mart: DataFrame) -> DataFrame:
+    """All figures of the analysis as one table, from stored trips and marts."""
+    parts = {
+        "cleaning_yield": yield_from_counts(raw, clean_rows), "global_kpis": global_kpis(trips), "daily_activity": daily_activity(daily),
+        "yearly_growth": yearly_growth(daily), "top_zones_by_revenue": top_zones_by_revenue(zone_mart), "borough_rollup": borough_rollup(zone_mart),
+        "peak_hours": peak_hours(hourly), "weekday_profile": weekday_profile(daily), "monthly_trend": monthly_trend(daily),
+        "busiest_days": record_days(daily, busiest=True), "quietest_days": record_days(daily, busiest=False), "distance_mix": distance_mix(trips),
+        "day_period_mix": day_period_mix(trips), "payment_mix": payment_mix(trips), "weekend_split": weekend_split(trips),
+        "unknown_zone_share": unknown_zone_share(zone_mart),
+    }
+    return reduce(DataFrame.unionByName, [figures(section, report) for section, report in parts.items()])
+
+
 def _zone_names(zones: DataFrame, column: str, alias: str) -> DataFrame:
     return zones.select(F.col("LocationID").cast("bigint").alias("__zid"), F.col(column).alias(alias))
 

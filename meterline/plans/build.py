@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.operators import enrich, marts, quality, staging
+from meterline.plans.layers import PUBLISHED, source_state
 from meterline.session import warehouse_root, work_root
-from meterline.sources.sinks import materialize_view, new_version_path, publish_version, write_version
+from meterline.sources.sinks import materialize_view, new_version_path, publish_version
 from meterline.sources.tables import read_raw_trips, read_zones
 
 BUILD_ORDER = ["raw", "zones", "stg", "int", "daily_summary", "hourly_patterns", "zone_analysis"]
@@ -26,16 +27,14 @@ DEPENDS_ON = {
     "raw": [], "zones": [], "stg": ["raw"], "int": ["stg"],
     "daily_summary": ["int"], "hourly_patterns": ["int"], "zone_analysis": ["int", "zones"],
 }
-LAYER_NAMES = {"int": ("int", "int_trip_metrics"), "daily_summary": ("final", "daily_summary"),
-               "hourly_patterns": ("final", "hourly_patterns"), "zone_analysis": ("final", "zone_analysis")}
 REPORT_SCHEMA = "layer string, row_count bigint, error_checks bigint, warn_checks bigint, status string"
 
 
-def _layer_checks(layer: str, tables: dict[str, DataFrame],
-                  checks: list[quality.Check]) -> tuple[int, int, int]:
+def _layer_checks(layer: str, tables: dict[str, DataFrame], checks: list[quality.Check],
+                  known: dict[quality.Check, int]) -> tuple[int, int, int]:
     """(rows, failing error checks, failing warn checks) of one layer, from one fused pass."""
     mine = [c for c in checks if c.table == layer]
-    rows = quality.evaluate_checks(tables, mine or [quality.Check(layer, "*", "none")], count_rows=True)
+    rows = quality.evaluate_checks(tables, mine or [quality.Check(layer, "*", "none")], count_rows=True, known=known)
     rows = rows.filter((F.col("failures") > 0) | (F.col("check_kind") == "row_count")).collect()
     count = next(r.failures for r in rows if r.check_kind == "row_count")
     errors = sum(1 for r in rows if r.status == quality.ERROR)
@@ -50,7 +49,7 @@ def run_build(raw: DataFrame, zones: DataFrame, root: str,
     checks = checks if checks is not None else quality.default_checks()
     tables: dict[str, DataFrame] = {}
     status: dict[str, str] = {}
-    report = []
+    report, state = [], None
 
     def build(layer: str) -> DataFrame:
         if layer == "raw":
@@ -72,20 +71,18 @@ def run_build(raw: DataFrame, zones: DataFrame, root: str,
             status[layer] = "skipped"
             report.append((layer, None, 0, 0, "skipped"))
             continue
-        df = build(layer)
-        path = None
-        if layer == "int":
-            path = new_version_path(root, *LAYER_NAMES[layer])
-            df = enrich.without_month_partition(
-                write_version(enrich.with_month_partition(df), path, [enrich.MONTH_PARTITION]))
-        elif layer in LAYER_NAMES:
-            path = new_version_path(root, *LAYER_NAMES[layer])
-            df = write_version(df, path)
+        df, path, known = build(layer), None, {}
+        if layer in PUBLISHED:
+            path = new_version_path(root, *PUBLISHED[layer])
+            by_month = [enrich.MONTH_PARTITION] if layer == "int" else None
+            counts, known = quality.write_checked(enrich.with_month_partition(df) if by_month else df, path, [c for c in checks if c.table == layer], by_month)
+            df = enrich.without_month_partition(spark.read.parquet(path))
         tables[layer] = df
-        count, errors, warns = _layer_checks(layer, tables, checks)
+        count, errors, warns = _layer_checks(layer, tables, checks, known)
         status[layer] = "error" if errors else ("warn" if warns else "pass")
         if path is not None and not errors:
-            publish_version(spark, path)
+            state = state or source_state(raw, zones)
+            publish_version(spark, path, {**counts, **state})
         report.append((layer, count, errors, warns, status[layer]))
     return spark.createDataFrame(report, REPORT_SCHEMA), tables
 
@@ -99,20 +96,25 @@ def build_trip_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_suite_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All declared checks over every layer, each layer built regardless of failures.
 
-    The enriched table is written once; the marts are computed from it, and the
-    staging checks read its staging columns, which hold exactly the staging rows
-    (enrichment adds columns, never drops or repeats a row). So the raw rows
-    are cleaned and enriched once for the whole suite.
+    The enriched table is written once and its row checks run while it is; so do
+    those of staging, whose columns it holds (enrichment adds columns, never drops
+    or repeats a row). The marts are written too, so that checks of whole columns
+    read a few hundred rows.
     """
     raw, zones = read_raw_trips(spark, tables_dir), read_zones(spark, tables_dir)
+    checks, known = quality.default_checks(), {}
+
+    def written(table: DataFrame, *layers: str) -> DataFrame:
+        path = new_version_path(work_root(spark), "checked", layers[-1])
+        known.update(quality.write_checked(table, path, [c for c in checks if c.table in layers])[1])
+        return spark.read.parquet(path)
+
     stg = staging.stg_trips(raw)
-    # A scratch copy read whole by the checks, so it is written flat.
-    path = new_version_path(work_root(spark), "int", "int_trip_metrics_checked")
-    enriched = write_version(enrich.int_trip_metrics(stg), path)
+    enriched = written(enrich.int_trip_metrics(stg), "stg", "int")
     tables = {
         "raw": raw, "zones": zones, "stg": enriched.select(*stg.columns), "int": enriched,
-        "daily_summary": marts.daily_summary(enriched),
-        "hourly_patterns": marts.hourly_patterns(enriched),
-        "zone_analysis": marts.zone_analysis(enriched, zones),
+        "daily_summary": written(marts.daily_summary(enriched), "daily_summary"),
+        "hourly_patterns": written(marts.hourly_patterns(enriched), "hourly_patterns"),
+        "zone_analysis": written(marts.zone_analysis(enriched, zones), "zone_analysis"),
     }
-    return quality.quality_suite(tables)
+    return quality.quality_suite(tables, checks, known)
