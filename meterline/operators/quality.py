@@ -136,16 +136,24 @@ def _rows(pairs: list[tuple[Check, Column]]) -> Column:
         for ch, failures in pairs]))
 
 
-def violations(checks: Sequence[Check]) -> dict[Check, Column]:
-    """For each check that looks at single rows: the number of failing ones, to be collected while a table is written."""
-    return {ch: F.count_if(failing) for ch in checks if (failing := _row_violation(ch)) is not None}
+def _outside(check: Check) -> Column:
+    """Whether a row's value is missing from the check's list."""
+    c = F.col(check.column)
+    return c.isNotNull() & ~c.isin(list(check.values))
 
 
 def write_checked(df: DataFrame, path: str, checks: Sequence[Check], partition_by: list[str] | None = None) -> tuple[dict, dict[Check, int]]:
-    """Write a table and run its row checks in the same pass: its rows and trips, and the failures of each such check."""
-    counted = violations(checks)
+    """Write a table and run its checks in the same pass, as far as single rows decide them.
+
+    Returns the table's rows and trips, and the failures of the checks that are
+    thereby settled. A value list is settled if no row breaks it; otherwise the
+    distinct offending values remain to be counted.
+    """
+    failing = {ch: _outside(ch) if ch.kind == "accepted_values" else _row_violation(ch) for ch in checks}
+    counted = {ch: F.count_if(rows) for ch, rows in failing.items() if rows is not None}
     seen = write_measured(df, path, {**content_counts(df), **{f"check_{k}": c for k, c in enumerate(counted.values())}}, partition_by)
-    return {name: seen[name] for name in ("rows", "trips")}, {ch: seen[f"check_{k}"] for k, ch in enumerate(counted)}
+    failures = {ch: seen[f"check_{k}"] for k, ch in enumerate(counted)}
+    return {name: seen[name] for name in ("rows", "trips")}, {ch: n for ch, n in failures.items() if not n or ch.kind != "accepted_values"}
 
 
 def evaluate_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check],
@@ -178,8 +186,7 @@ def evaluate_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check],
             if viol is not None:
                 fused.append((ch, F.count_if(viol)))
             elif ch.kind == "accepted_values":
-                c = F.col(ch.column)
-                fused.append((ch, F.count_distinct(F.when(c.isNotNull() & ~c.isin(list(ch.values)), c))))
+                fused.append((ch, F.count_distinct(F.when(_outside(ch), F.col(ch.column)))))
         if fused:
             aggs = [f.alias(f"c{i}") for i, (_, f) in enumerate(fused)]
             one = df.agg(*aggs)

@@ -98,8 +98,13 @@ def test_checks_during_the_write_equal_checks_after_it(spark, tables, scratch):
     table = trips.enriched(spark, tables)
     checks = [c for c in quality.default_checks() if c.table in ("stg", "int")]
     counts, known = quality.write_checked(table, f"{scratch}/checked", checks)
-    assert counts == {"rows": table.count(), "trips": table.count()} and len(known) == 12
+    assert counts == {"rows": table.count(), "trips": table.count()} and len(known) == len(checks)
     both = {"stg": table, "int": table}
     assert quality.quality_suite(both, checks, known).collect() == quality.quality_suite(both, checks).collect()
-    # All that is left to run are the value lists.
+    # Values outside a list are still counted once each.
+    odd = table.withColumn("vendor_id", F.when(F.col("pickup_hour") < 12, F.col("pickup_hour") % 2 + 90).otherwise(F.lit(1)))
+    _, known = quality.write_checked(odd, f"{scratch}/odd", checks)
+    assert {c.column for c in checks if c not in known} == {"vendor_id"}
+    rows = {(r.column_name, r.check_kind): r.failures for r in quality.quality_suite({"stg": odd, "int": odd}, checks, known).collect()}
+    assert rows["vendor_id", "accepted_values"] == 2
     assert build.quality_suite_job(spark, tables).count() == 41
