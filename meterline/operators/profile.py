@@ -20,6 +20,8 @@ from meterline.operators.quantiles import quantiles_with_stats
 from meterline.operators.reports import ranked_top
 from meterline.operators.staging import ntz_literal
 from meterline.schemas import DESCRIBED_COLUMNS, FARE_PARTS, SOURCE_COLUMNS
+from meterline.session import work_root
+from meterline.sources.sinks import new_version_path, write_version
 
 MONTH_PATTERN = r"(\d{4}-\d{2})"
 
@@ -165,25 +167,32 @@ def gap_distribution(df: DataFrame, k: int = 10) -> DataFrame:
 
 # Duplicates ------------------------------------------------------------------
 
-def _copies(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    # Partial aggregation collapses copies inside each partition before the
-    # shuffle, so a row repeated millions of times costs one record per task.
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+def _suspects(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows whose 128-bit fingerprint over ``cols`` occurs more than once, and hardly any others.
 
-
-def duplicate_rows(df: DataFrame, cols: Sequence[str] = tuple(SOURCE_COLUMNS)) -> DataFrame:
-    """Total rows, distinct rows over ``cols`` (NULLs equal) and the difference."""
-    groups = _copies(df, cols)
-    agg = groups.agg(F.sum("copies").alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows"))
-    return agg.select(F.coalesce(F.col("total_rows"), F.lit(0)).cast("bigint").alias("total_rows"),
-                      F.col("distinct_rows").cast("bigint"),
-                      (F.coalesce(F.col("total_rows"), F.lit(0)) - F.col("distinct_rows"))
-                      .cast("bigint").alias("duplicate_rows"))
+    The first shuffle carries a fingerprint and a count instead of whole rows. The
+    repeated fingerprints are written, so that Spark knows their size when it
+    decides whether to broadcast them.
+    """
+    spark = df.sparkSession
+    marked = df.select(*cols, F.xxhash64(*cols).alias("__a"), F.xxhash64(F.lit(1), *cols).alias("__b"))
+    repeated = marked.groupBy("__a", "__b").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    return marked.join(write_version(repeated, new_version_path(work_root(spark), "profile", "repeated_rows")), ["__a", "__b"], "left_semi")
 
 
 def duplicate_groups(df: DataFrame, cols: Sequence[str] = tuple(SOURCE_COLUMNS)) -> DataFrame:
-    """Each combination of ``cols`` present more than once, with its number of copies."""
-    return _copies(df, cols).filter(F.col("copies") > 1).withColumn("copies", F.col("copies").cast("bigint"))
+    """Each combination of ``cols`` present more than once (NULLs equal), with its number of copies."""
+    # Whole values are compared, so rows that only share a fingerprint stay apart. Partial
+    # aggregation makes a row repeated millions of times one record per task.
+    copies = _suspects(df, cols).groupBy(*cols).agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
+    return copies.filter(F.col("copies") > 1)
+
+
+def duplicate_rows(df: DataFrame, cols: Sequence[str] = tuple(SOURCE_COLUMNS)) -> DataFrame:
+    """Total rows, distinct rows over ``cols`` (NULLs equal) and the difference."""
+    surplus = duplicate_groups(df, cols).agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"), F.lit(1).alias("__k"))
+    total = df.agg(F.count(F.lit(1)).alias("total_rows"), F.lit(1).alias("__k"))
+    return total.join(surplus, "__k").select("total_rows", (F.col("total_rows") - F.col("duplicate_rows")).alias("distinct_rows"), "duplicate_rows")
 
 
 # Column profiles ----------------------------------------------------------------
