@@ -26,8 +26,9 @@ def available_jobs() -> dict:
     jobs = {}
     for module in (trips, reports, profile, monitoring, landing, build):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and params[:2] == ["spark", "tables_dir"] and not name.startswith("_"):
+            signature = inspect.signature(fn)
+            needed = [p.name for p in signature.parameters.values() if p.default is p.empty]
+            if fn.__module__ == module.__name__ and needed == ["spark", "tables_dir"] and signature.return_annotation == "DataFrame" and not name.startswith("_"):
                 jobs[name] = fn
     return jobs
 
