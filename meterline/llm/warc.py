@@ -95,7 +95,7 @@ def records_in(stream: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], byte
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record of the gzip or plain archives in a folder.
+    """One row per record of the archives in a folder: gzip files named *.gz and plain ones named *.warc.
 
     For HTTP responses, payload_bytes and payload_sha1 are those of the body as read.
     """
@@ -122,7 +122,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
                 if rows:
                     yield batch(rows)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{gz,warc}").load(folder)
     return files.select("content").mapInArrow(run, _RECORDS)
 
 
@@ -137,7 +137,8 @@ def read_captures(spark: SparkSession, folder: str) -> DataFrame:
     main = F.col("record_type").isin("response", "revisit")
     # One exchange joins the records, on the id that a capture's other records name.
     parts = {"response": main, "request": F.col("record_type") == "request", "metadata": F.col("record_type") == "metadata"}
-    return (records.groupBy(F.when(main, F.col("record_id")).otherwise(F.col("concurrent_to")).alias("capture"))
+    # Records of no capture, such as those that describe an archive, would all meet under one null id.
+    return (records.withColumn("capture", F.when(main, F.col("record_id")).otherwise(F.col("concurrent_to"))).where("capture is not null").groupBy("capture")
             .agg(*[F.first(F.when(kind, whole), ignorenulls=True).alias(name) for name, kind in parts.items()])
             .where("response is not null").select("response.target_uri", *parts))
 

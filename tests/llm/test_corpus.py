@@ -138,3 +138,17 @@ def test_costs_of_what_may_follow_a_context_add_up_to_one(spark):
     rows = [(key, number.get(key, 0)) for key in {*number, *after}]
     costs = {r.key: r.value for r in ppm_scoring.run_costs(spark.createDataFrame(rows, "key long, n long")).collect()}
     assert sum(math.exp(costs[key]) for key in after) == pytest.approx(1)
+
+
+def test_plain_archives_and_records_of_no_capture(spark, scratch):
+    def record(kind, own, body, *more):
+        lines = [f"WARC-Type: {kind}", f"WARC-Record-ID: <{own}>", *more, f"Content-Length: {len(body)}"]
+        return ("WARC/1.1\r\n" + "\r\n".join(lines) + "\r\n\r\n" + body + "\r\n\r\n").encode()
+
+    # Made-up archives, one plain and one packed, each with a description of itself.
+    for name, opened in (("a.warc", open), ("b.warc.gz", gzip.open)):
+        with opened(f"{scratch}/{name}", "wb") as file:
+            file.write(record("warcinfo", f"info-{name}", "software: made-up\r\n") + record("response", f"urn:{name}", "HTTP/1.1 200 OK\r\n\r\nhello")
+                       + record("metadata", f"m-{name}", "page-id: 7\r\n", f"WARC-Concurrent-To: <urn:{name}>"))
+    captures = warc.read_captures(spark, scratch).select("response.record_id", "response.payload_bytes", warc.metadata_field("page-id")).collect()
+    assert {tuple(c) for c in captures} == {("<urn:a.warc>", 5, 7), ("<urn:b.warc.gz>", 5, 7)}
