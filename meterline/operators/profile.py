@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from meterline.functions.exprs import count_where, decode, elapsed_seconds, passes, pct
 from meterline.functions.labels import PROFILE_DEFAULT, PROFILE_LABELS
 from meterline.operators.quantiles import quantiles_with_stats
-from meterline.operators.reports import ranked_top
+from meterline.operators.reports import ranked_top, with_total_share
 from meterline.operators.staging import ntz_literal
 from meterline.schemas import DESCRIBED_COLUMNS, FARE_PARTS, SOURCE_COLUMNS
 from meterline.session import work_root
@@ -272,12 +272,10 @@ def top_pickup_zones(df: DataFrame, k: int = 10) -> DataFrame:
     """The k most frequent pickup ids (NULL its own group) with share of all rows."""
     grouped = (df.groupBy(F.col("PULocationID").cast("bigint").alias("PULocationID"))
                .agg(F.count(F.lit(1)).cast("bigint").alias("row_count")))
-    top = ranked_top(grouped, k, [F.col("row_count").desc(), F.col("PULocationID").asc_nulls_last()])
     # Shares need the total of all groups, not of the top k.
-    total = grouped.agg(F.sum("row_count").alias("__total")).withColumn("__k", F.lit(1))
-    return (top.withColumn("__k", F.lit(1)).join(F.broadcast(total), "__k")
-            .select("rank", "PULocationID", "row_count", pct(F.col("row_count"), F.col("__total")).alias("share_pct"))
-            .orderBy("rank"))
+    shared = with_total_share(grouped, "row_count", "share_pct", scale_pct=True)
+    top = ranked_top(shared, k, [F.col("row_count").desc(), F.col("PULocationID").asc_nulls_last()])
+    return top.select("rank", "PULocationID", "row_count", "share_pct")
 
 
 def temporal_volume(df: DataFrame) -> DataFrame:
