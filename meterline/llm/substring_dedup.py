@@ -1,10 +1,16 @@
 """Removing passages that repeat across documents, by hashes of word windows.
 
 Every run of `width` consecutive words gets a Rabin-Karp hash. The hashes are
-dealt out by range, in packed blocks; a window that also starts in a document
-with a smaller id is a repeat. Every word covered by a repeated window is
-removed, so overlapping windows merge into maximal spans. Windows are judged on
-the input, never on what other removals leave.
+dealt out in packed blocks; a window that also starts in a document with a
+smaller id is a repeat. Every word covered by a repeated window is removed, so
+overlapping windows merge into maximal spans. Windows are judged on the input,
+never on what other removals leave.
+
+Equal windows must meet in one task, and neighbouring ones should, so that a
+repeated passage comes back as a few rows. Windows are therefore dealt by the
+smallest hash of eight words within them, which about twenty neighbours share.
+A phrase that very many documents have in different surroundings would crowd one
+task; windows are counted beforehand, and crowded ones are dealt one by one.
 
 Tasks first settle what repeats among their own documents and pass on one
 document per window, so a passage that a third of all documents share reaches
@@ -27,9 +33,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.text_arrays import Texts, covered, text_chunks
+from meterline.llm.text_arrays import Texts, covered, mix, text_chunks, window_hashes
 
 BUCKET_WINDOWS = 2_000_000
+CROWDED = 4  # times BUCKET_WINDOWS
+RUN_WORDS = 8
 _LAST = np.iinfo(np.int64).max
 _PACKED = "bucket long, ids binary, counts binary, hashes binary"
 
@@ -39,13 +47,17 @@ def owner_ids(column: pa.Array) -> np.ndarray:
     return pc.fill_null(column, _LAST).to_numpy(zero_copy_only=False)
 
 
-def split_repeats(ids: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct (id, hash) pairs, and which of them have the hash in common with a smaller id."""
+def split_repeats(ids: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct (id, hash) pair stands, by hash and id, and which have the hash in common with a smaller id."""
     order = np.lexsort((ids, hashes))
     ids, hashes = ids[order], hashes[order]
     new_hash = np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)]
     distinct = new_hash | np.append(True, ids[1:] != ids[:-1])[:len(hashes)]
-    return ids[distinct], hashes[distinct], ~new_hash[distinct]
+    return order[distinct], ~new_hash[distinct]
+
+
+def bucket_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
+    return ((hashes >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)).astype(np.int64)
 
 
 def packed_rows(buckets: np.ndarray, ids: np.ndarray, hashes: np.ndarray) -> Iterator[tuple]:
@@ -71,24 +83,50 @@ def word_windows(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     return texts.text_of_word[start], hashes
 
 
+def smallest_runs(texts: Texts, width: int) -> np.ndarray:
+    """The smallest hash of RUN_WORDS words within each window, spread evenly again."""
+    run = min(RUN_WORDS, width)
+    low, reach = window_hashes(texts.word_hashes, run), run
+    while reach < width:
+        step = min(reach - run + 1, width - reach)
+        low, reach = np.minimum(low[:-step], low[step:]), reach + step
+    return mix(low[texts.windows(width)[0]])
+
+
 def repeated_windows(documents: DataFrame, width: int, windows: Callable = word_windows, bytes_each: int = 7,
-                     with_first: bool = False, kind: type = np.uint64) -> DataFrame:
+                     with_first: bool = False, kind: type = np.uint64, deal_by: Callable | None = None) -> DataFrame:
     """(doc_id, hashes): windows of each document that also start in one with a smaller id.
 
     bytes_each: about how many bytes of text there are to a window; with_first:
     also give the repeated windows of the first document that has them; kind: of
-    the hashes within a bucket, where np.uint32 suffices for a first selection.
+    the hashes within a bucket, where np.uint32 suffices for a first selection;
+    deal_by: a value for each window that decides where it is counted, the same for
+    equal windows (by default its hash).
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = size // bytes_each // BUCKET_WINDOWS + 1
 
-    def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def dealt(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for batch, texts in text_chunks(batches):
             owner, hashes = windows(texts, width)
-            if not len(owner):
-                continue
-            ids, hashes, later = split_repeats(owner_ids(batch.column("doc_id"))[owner], hashes)
-            buckets = ((hashes >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)).astype(np.int64)
+            if len(owner):
+                ids = owner_ids(batch.column("doc_id"))[owner]
+                at, later = split_repeats(ids, hashes)
+                yield ids[at], hashes[at], later, bucket_of((deal_by(texts, width) if deal_by else hashes)[at], n_buckets)
+
+    def sizes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, later, buckets in dealt(batches):
+            found, n = np.unique(buckets[~later], return_counts=True)
+            yield pa.RecordBatch.from_pydict({"bucket": found, "n": n})
+
+    # At most one number for every CROWDED * BUCKET_WINDOWS windows of the corpus.
+    crowded = np.array([row.bucket for row in documents.mapInArrow(sizes, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+                        .where(F.col("n") > CROWDED * BUCKET_WINDOWS).collect()] if deal_by else [], np.int64)
+
+    def spread(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, hashes, later, buckets in dealt(batches):
+            if len(crowded):
+                buckets = np.where(np.isin(buckets, crowded), n_buckets + bucket_of(hashes, n_buckets), buckets)
             buckets[later] = -1 - ids[later] % n_buckets  # settled here, only to be passed on
             if with_first:
                 first = np.flatnonzero(later[1:] & ~later[:-1])
@@ -100,7 +138,8 @@ def repeated_windows(documents: DataFrame, width: int, windows: Callable = word_
         joined = [np.frombuffer(b"".join(table.column(c).to_pylist()), kind) for c, kind in (("ids", np.int64), ("counts", np.int32), ("hashes", kind))]
         ids, hashes = np.repeat(joined[0], joined[1]), joined[2]
         if table.column("bucket")[0].as_py() >= 0:
-            ids, hashes, found = split_repeats(ids, hashes)
+            at, found = split_repeats(ids, hashes)
+            ids, hashes = ids[at], hashes[at]
             if with_first:
                 found[:-1] |= found[1:]
             ids, hashes = ids[found], hashes[found]
@@ -133,7 +172,7 @@ def remove_repeats(documents: DataFrame, width: int = 50, key: str = "doc_id", t
     positions of the removed runs, `to` not included.
     """
     documents = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    joined = with_repeats(documents, repeated_windows(documents, width))
+    joined = with_repeats(documents, repeated_windows(documents, width, deal_by=smallest_runs))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_chunks(batches):

@@ -64,7 +64,10 @@ def runs(marks: list[bool]) -> int:
     return sum(m and not before for m, before in zip(marks, [False, *marks]))
 
 
-def test_passages_equal_brute_force(documents, texts):
+@pytest.mark.parametrize("crowded", [4, 0])
+def test_passages_equal_brute_force(documents, texts, crowded, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "CROWDED", crowded)  # with 0, every window is dealt by its own hash
+    monkeypatch.setattr(substring_dedup, "BUCKET_WINDOWS", 500)
     words = {i: (t or "").encode().split() for i, t in texts.items()}
     gone = repeated(words, 50)
     assert any(map(any, gone.values()))
@@ -73,6 +76,18 @@ def test_passages_equal_brute_force(documents, texts):
         (i, b" ".join(w for w, g in zip(own, gone[i]) if not g), len(own), sum(gone[i]), runs(gone[i])) for i, own in words.items()}
 
 
+def test_neighbouring_windows_are_mostly_dealt_together():
+    from meterline.llm.text_arrays import Texts
+
+    words = b" ".join(b"%d" % n for n in np.random.default_rng(5).integers(0, 500, 3000))
+    texts = Texts(np.frombuffer(words, np.uint8), np.array([0, len(words)]))
+    start, _ = texts.windows(50)
+    runs = substring_dedup.window_hashes(texts.word_hashes, substring_dedup.RUN_WORDS)
+    want = substring_dedup.mix(np.array([runs[i:i + 43].min() for i in start]))
+    got = substring_dedup.smallest_runs(texts, 50)
+    assert (got == want).all() and len(np.unique(got)) < len(start) / 15
+
+
 def test_bytes_equal_brute_force(documents, texts):
     data = {i: (t or "").encode() for i, t in texts.items()}
     gone = repeated(data, 50)
