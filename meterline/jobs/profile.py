@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.operators import profile
+from meterline.operators import profile, summaries
+from meterline.session import warehouse_root
 from meterline.sources.tables import read_table
 
 
@@ -77,7 +78,8 @@ def describe_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_describe_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile.describe_numeric(_raw(spark, tables_dir), exact_quartiles=False)
+    """From stored summaries of each load; only files that came since the last run are read in full."""
+    return summaries.describe_summaries(summaries.refresh_summaries(_raw(spark, tables_dir), warehouse_root(spark, tables_dir)))
 
 
 def histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
