@@ -26,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +35,7 @@ from meterline.session import work_root
 
 ORDER = 5
 GROUP_BYTES = 32 << 20
+OUTPUT_ROWS = 1 << 18
 END_WORD = 0
 _LN10 = float(np.log(10))
 
@@ -67,26 +69,37 @@ def word_keys(texts: Texts) -> np.ndarray:
     return texts.word_hashes.view(np.int64)
 
 
-def features(table: pa.Table) -> pa.Table:
+def added(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys and the sums of their counts, of parts that are sorted themselves."""
+    keys, n = (np.concatenate(x) for x in zip(*parts))
+    order = np.argsort(keys, kind="stable")  # merges the sorted parts
+    keys, n = keys[order], n[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    return keys[first], np.add.reduceat(n, first) if len(first) else n
+
+
+def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(part, kind, key, n): a group's distinct words and byte runs with their counts in training documents."""
-    found: dict[str, list] = {"word": [], "run": []}
-    ends = 0
-    for batch, texts in text_chunks(table.to_batches(), fold_case=True):
+    found: dict[str, list] = {"word": [(np.zeros(0, np.int64),) * 2], "run": [(np.zeros(0, np.int64),) * 2]}
+    ends, part = 0, None
+    for batch, texts in text_chunks(batches, fold_case=True):
+        part = batch.column("part")[0]
         train = ~batch.column("held_out").to_numpy(zero_copy_only=False)
         ends += int(train.sum())
         runs, first = byte_runs(texts)
         sizes = np.diff(np.append(first, len(runs)))
-        for kind, keys, weight in (("word", word_keys(texts), train[texts.text_of_word]), ("run", runs, np.repeat(train, sizes))):
-            distinct, at = np.unique(keys, return_inverse=True)
-            found[kind].append((distinct, np.bincount(at, weights=weight, minlength=len(distinct)).astype(np.int64)))
+        for kind, keys, learnt in (("word", word_keys(texts), train[texts.text_of_word]), ("run", runs, np.repeat(train, sizes))):
+            others = np.unique(keys[~learnt])
+            found[kind] += [np.unique(keys[learnt], return_counts=True), (others, np.zeros(len(others), np.int64))]
+            # Chunks are merged once they hold as much as what was merged before.
+            if sum(len(k) for k, _ in found[kind][1:]) >= len(found[kind][0][0]):
+                found[kind] = [added(found[kind])]
     found["word"].append((np.array([END_WORD]), np.array([ends])))
-    out = []
-    for kind, parts in found.items():
-        keys, at = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-        n = np.bincount(at, weights=np.concatenate([p[1] for p in parts])).astype(np.int64)
-        out.append(pa.table({"kind": pa.array([kind] * len(keys)), "key": keys, "n": n}))
-    rows = pa.concat_tables(out)
-    return rows.add_column(0, "part", pa.array(np.full(len(rows), table.column("part")[0].as_py()), pa.int64()))
+    for kind in list(found):
+        keys, n = added(found.pop(kind))
+        for at in range(0, len(keys), OUTPUT_ROWS):
+            some = keys[at:at + OUTPUT_ROWS]
+            yield pa.RecordBatch.from_pydict({"part": pa.repeat(part, len(some)), "kind": pa.repeat(kind, len(some)), "key": some, "n": n[at:at + OUTPUT_ROWS]})
 
 
 def context_table(followers: DataFrame, length: int) -> DataFrame:
@@ -153,7 +166,7 @@ def run_costs(runs: DataFrame) -> DataFrame:
 
 def _scores(total: int, distinct: int):
     def run(texts: pa.Table, known: pa.Table) -> pa.Table:
-        kind = np.array(known.column("kind").to_numpy() == "word")
+        kind = pc.equal(known.column("kind"), "word").to_numpy()
         keys, values = known.column("key").to_numpy(), known.column("value").to_numpy()
         tables = {}
         for name, own in (("word", kind), ("run", ~kind)):
