@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from meterline.operators import enrich, marts
 from meterline.operators.staging import ntz_literal
-from meterline.sources.sinks import list_children, materialize_table, path_exists
+from meterline.sources.sinks import list_children, materialize_table, partitions_kept_open, path_exists
 
 
 def newest_load(table: DataFrame):
@@ -39,8 +39,8 @@ def incremental_metrics(stg: DataFrame, table_dir: str) -> DataFrame:
     fresh = enrich.int_trip_metrics(
         stg if newest is None else stg.filter(F.col("loaded_at") > ntz_literal(newest)))
     if exists and is_month_partitioned(spark, table_dir):
-        (enrich.with_month_partition(fresh).write.mode("append")
-         .partitionBy(enrich.MONTH_PARTITION).parquet(table_dir))
+        with partitions_kept_open(spark):
+            enrich.with_month_partition(fresh).write.mode("append").partitionBy(enrich.MONTH_PARTITION).parquet(table_dir)
     else:
         fresh.write.mode("append").parquet(table_dir)
     return enrich.without_month_partition(spark.read.parquet(table_dir))

@@ -16,11 +16,16 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from meterline.session import RECOMMENDED_CONF
+
 PUBLISHED_MARKER = "_PUBLISHED"
+OPEN_FILES = 100  # of a task, one for each partition folder it writes to
 
 
 def _fs(spark: SparkSession, path: str):
@@ -80,13 +85,41 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+@contextmanager
+def partitions_kept_open(spark: SparkSession) -> Iterator[None]:
+    """Writes to partition folders that start in this block do not sort their rows first.
+
+    A task that sorts holds all its rows in memory. One with a file open for each
+    folder holds encoded columns only. Beyond OPEN_FILES folders it sorts the rest.
+    Without the sort between them, computing and writing rows would be generated as
+    one method, too large to be compiled, so that limit holds here as well.
+    """
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    settings = {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES), limit: RECOMMENDED_CONF[limit]}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def write_partitioned(df: DataFrame, path: str, *columns: str) -> None:
+    """Write rows to a new folder, laid out by the given columns."""
+    with partitions_kept_open(df.sparkSession):
+        df.write.partitionBy(*columns).parquet(path)
+
+
 def write_measured(df: DataFrame, path: str, measures: dict[str, Column], partition_by: list[str] | None = None) -> dict:
     """Write a complete table to a new folder; returns aggregates of its rows, collected on the way."""
     seen = Observation()
-    writer = df.observe(seen, *[column.alias(name) for name, column in measures.items()]).write.mode("errorifexists")
+    observed = df.observe(seen, *[column.alias(name) for name, column in measures.items()])
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        write_partitioned(observed, path, *partition_by)
+    else:
+        observed.write.parquet(path)
     return seen.get
 
 
