@@ -29,7 +29,7 @@ from meterline.operators.staging import stg_trips
 from meterline.schemas import LANDING_READ_SCHEMA, RAW_SCHEMA
 from meterline.sources.audit import MONTH_FILE, landing_file_audit, list_landing_files
 from meterline.sources.landing import with_lineage
-from meterline.sources.sinks import list_children, move_new, new_version_name, read_text, write_text
+from meterline.sources.sinks import list_children, move_new, new_version_name, read_text, write_partitioned, write_text
 
 RAW, ENRICHED = "raw", "int"
 
@@ -84,9 +84,9 @@ def replace_files(rows: DataFrame, root: str, delivered: dict[str, dict] | None
     """
     spark, load = rows.sparkSession, new_version_name().removeprefix("v=")
     number, files = snapshot(spark, root)
-    rows.write.partitionBy("source_file").parquet(f"{root}/{RAW}/load={load}")
+    write_partitioned(rows, f"{root}/{RAW}/load={load}", "source_file")
     written = _rows_of_loads(spark, root, RAW, [load]).drop("load")
-    int_trip_metrics(stg_trips(written)).write.partitionBy("source_file").parquet(f"{root}/{ENRICHED}/load={load}")
+    write_partitioned(int_trip_metrics(stg_trips(written)), f"{root}/{ENRICHED}/load={load}", "source_file")
     counts = dict(written.groupBy("source_file").count().collect())  # a row per file
     if None in counts:
         raise ValueError("every row must name its source file")
