@@ -16,6 +16,7 @@ from meterline.operators.enrich import (
 )
 from meterline.operators.staging import stg_trips
 from meterline.sources.landing import FILES_PER_BATCH, landing_stream, with_lineage
+from meterline.sources.sinks import partitions_kept_open
 
 
 def enriched_stream(spark: SparkSession, landing_dir: str,
@@ -29,10 +30,11 @@ def stream_enriched_trips(spark: SparkSession, landing_dir: str, table_dir: str,
                           max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Process every file that has landed since the last run, then return the table."""
     rows = with_month_partition(enriched_stream(spark, landing_dir, max_files_per_trigger))
-    query = (rows.writeStream.partitionBy(MONTH_PARTITION)
-             .format("parquet").option("path", table_dir)
-             .option("checkpointLocation", checkpoint_dir)
-             .outputMode("append").trigger(availableNow=True).start())
+    with partitions_kept_open(spark):  # a query keeps the settings that it started with
+        query = (rows.writeStream.partitionBy(MONTH_PARTITION)
+                 .format("parquet").option("path", table_dir)
+                 .option("checkpointLocation", checkpoint_dir)
+                 .outputMode("append").trigger(availableNow=True).start())
     query.awaitTermination()
     return read_enriched_table(spark, table_dir)
 
