@@ -8,12 +8,12 @@ Most of a corpus repeats nothing, so only what may repeat is sorted. Each window
 `width` bytes has an anchor: the short string inside it with the smallest hash. Equal
 windows have equal anchors, so one whose anchor is in a single document is unique.
 The others, cut into fragments of windows with one anchor, are dealt out by anchor.
-Each bucket's distinct fragments are joined and their suffixes sorted by a difference
-cover; neighbours that agree in their first `width` bytes are equal windows.
+Each bucket's distinct fragments are joined, and the suffixes that start with a whole
+window are sorted by their first `width` bytes; those that agree in them are equal windows.
 
 Anchors are compared by short hashes, which can only add windows to be sorted;
-windows are compared byte by byte. Documents find their fragments' results by bucket
-and 64-bit hash.
+windows are compared byte by byte. Only a fragment that several documents of one chunk
+of texts have is known by its 64-bit hash; its bytes are sent once.
 
 Null texts count as empty. Rows that repeat an id never count as each other's
 repeats, and those with a null id count as the largest. Other columns are ignored.
@@ -29,8 +29,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.substring_dedup import _LAST, repeated_windows
-from meterline.llm.suffixes import suffix_order
+from meterline.llm.substring_dedup import _LAST, bucket_of, repeated_windows
+from meterline.llm.suffixes import prefix_order
 from meterline.llm.text_arrays import Texts, covered, mix, range_hashes, text_chunks, window_hashes
 
 BUCKET_BYTES = 1_000_000  # of documents; what may repeat is a part of them
@@ -71,19 +71,14 @@ def binary_array(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
 
 def earlier_windows(text: np.ndarray, begin: np.ndarray, sizes: np.ndarray, first: np.ndarray, width: int) -> np.ndarray:
     """For each fragment of the text, bits of the windows that another one has from a smaller document."""
-    owner = np.repeat(np.arange(len(sizes)), sizes + 1)[:len(text)]
-    at = suffix_order(text.astype(np.int64))
-    at = at[at - begin[owner[at]] <= sizes[owner[at]] - width]
-    # Neighbours are compared in whole, a slice of the bucket at a time.
-    windows, new = np.lib.stride_tricks.sliding_window_view(text, width), np.ones(len(at), bool)
-    for k in range(1, len(at), 100_000):
-        part = windows[at[k - 1:k + 100_000]]
-        new[k:k + 100_000] = (part[1:] != part[:-1]).any(axis=1)
-    group, ids = np.cumsum(new) - 1, first[owner[at]]
-    later = ids > np.minimum.reduceat(ids, np.flatnonzero(new))[group]
+    windows = sizes - width + 1
+    owner = np.repeat(np.arange(len(sizes)), windows)
+    offset = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
+    order, new = prefix_order(text, begin[owner] + offset, width)
+    ids = first[owner[order]]
+    at = order[ids > np.minimum.reduceat(ids, np.flatnonzero(new))[np.cumsum(new) - 1]]
     bits = np.zeros(len(sizes), np.int64)
-    at = at[later]
-    np.bitwise_or.at(bits, owner[at], np.int64(1) << (at - begin[owner[at]]))
+    np.bitwise_or.at(bits, owner[at], np.int64(1) << offset[at])
     return bits
 
 
@@ -98,54 +93,50 @@ def repeated_fragments(shared: DataFrame, width: int, n_buckets: int) -> DataFra
 
     shared: owner, print, text, and as `hashes` the anchors that other documents have, too.
     """
-    def cut(batches: Iterable[pa.RecordBatch], whole: bool) -> Iterator[pa.RecordBatch]:
-        seen, last = np.zeros(0, np.uint64), -2**63
+    kinds = {"owner": np.int64, "print": np.int32, "at": np.int64, "windows": np.int8, "fragment": np.uint8}
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_chunks(b.filter(b.column("hashes").is_valid()) for b in batches):
             text, start, windows, hashes = fragments(texts, width)
             first, found = np.searchsorted(text, np.arange(len(batch) + 1)), np.zeros(len(text), bool)
             for a, b, blobs in zip(first, first[1:], batch.column("hashes").to_pylist()):
                 found[a:b] = np.isin(hashes[a:b].astype(np.uint32), np.frombuffer(b"".join(blobs), np.uint32))
-            content = range_hashes(texts.values, start, start + windows + width - 1)
-            if whole:  # once a task, as long as ids come in order
-                ids = batch.column("owner").to_numpy()
-                if len(ids) and ids[0] >= last and (ids[1:] >= ids[:-1]).all():
-                    at = np.flatnonzero(found)
-                    own, first = np.unique(content[at], return_index=True)
-                    found[:] = False
-                    found[at[first[~np.isin(own, seen)]]] = True
-                    seen = np.union1d(seen, own)
-                last = max(last, ids.max(initial=last))
-            text, start, windows, hashes, content = (x[found] for x in (text, start, windows, hashes, content))
-            sizes = windows + width - 1
-            columns = {"bucket": pa.array(((hashes >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)).astype(np.int64)),
-                       "owner": batch.column("owner").take(pa.array(text))}
-            if whole:
-                ends = np.cumsum(sizes)
-                data = texts.data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + sizes, sizes)]
-                columns["fragment"] = binary_array(data, sizes)
-            else:
-                columns |= {"content": pa.array(content.view(np.int64)),
-                            "print": batch.column("print").take(pa.array(text)),
-                            "at": pa.array(start - texts.offsets[text]), "windows": pa.array(windows.astype(np.int32))}
-            yield pa.RecordBatch.from_pydict(columns)
-
-    def sort(table: pa.Table) -> pa.Table:
-        bucket = table.column("bucket")[0]
-        table = table.group_by("fragment").aggregate([("owner", "min")])
-        fragment, first = table.column("fragment"), table.column("owner_min")
-        sizes = pc.binary_length(fragment).to_numpy().astype(np.int64)
-        begin = np.append(0, np.cumsum(sizes + 1))
-        text = np.frombuffer(b"\0".join(fragment.to_pylist()), np.uint8)
-        content = range_hashes(Texts(text, begin).values, begin[:-1], begin[:-1] + sizes)
-        return pa.table({"bucket": pa.repeat(bucket, len(table)), "content": content.view(np.int64), "first": first,
-                         "earlier": earlier_windows(text, begin, sizes, first.to_numpy(), width)})
-
-    judged = (shared.mapInArrow(lambda batches: cut(batches, True), "bucket long, owner long, fragment binary")
-              .groupBy("bucket").applyInArrow(sort, "bucket long, content long, first long, earlier long"))
-    found = shared.mapInArrow(lambda batches: cut(batches, False), "bucket long, owner long, content long, print int, at long, windows int")
-    # A later document repeats every window of a fragment that an earlier one has in whole.
-    gone = F.when(F.col("owner") > F.col("first"), F.expr("shiftleft(1L, windows) - 1")).otherwise(F.col("earlier"))
-    return found.join(judged, ["bucket", "content"]).select("owner", "print", "at", gone.alias("gone")).where("gone != 0")
+            text, start, windows, hashes = (x[found] for x in (text, start, windows, hashes))
+            owner, sizes = batch.column("owner").to_numpy()[text], windows + width - 1
+            _, same = np.unique(range_hashes(texts.values, start, start + sizes), return_inverse=True)
+            smallest = np.full(len(same), _LAST)
+            np.minimum.at(smallest, same, owner)
+            # A document repeats every window of a fragment that an earlier one has in whole.
+            settled = owner > smallest[same]
+            bucket = np.where(settled, -1 - owner % n_buckets, bucket_of(hashes, n_buckets))
+            order = np.argsort(bucket, kind="stable")
+            text, start, bucket, sizes = text[order], start[order], bucket[order], np.where(settled, 0, sizes)[order]
+            ends, cuts = np.cumsum(sizes), np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])[:len(bucket)])
+            data = texts.data[np.arange(sizes.sum()) + np.repeat(start - ends + sizes, sizes)]
+            n = np.diff(np.append(cuts, len(bucket)))
+            packed = {"owner": owner[order], "print": batch.column("print").to_numpy()[text], "at": start - texts.offsets[text], "windows": windows[order]}
+            columns = {name: binary_array(x.astype(kinds[name]).view(np.uint8), n * np.dtype(kinds[name]).itemsize) for name, x in packed.items()}
+            columns["fragment"] = binary_array(data, np.add.reduceat(sizes, cuts) if len(cuts) else cuts)
+            yield pa.RecordBatch.from_pydict({"bucket": pa.array(bucket[cuts])} | columns)
+
+    def judge(table: pa.Table) -> pa.Table:
+        owner, prints, at, windows, data = (np.frombuffer(b"".join(table.column(name).to_pylist()), kind) for name, kind in kinds.items())
+        windows = windows.astype(np.int64)
+        gone = (np.int64(1) << windows) - 1
+        if table.column("bucket")[0].as_py() >= 0:
+            distinct = binary_array(data, windows + width - 1).dictionary_encode()
+            which, distinct = distinct.indices.to_numpy(), distinct.dictionary
+            first = np.full(len(distinct), _LAST)
+            np.minimum.at(first, which, owner)
+            sizes = pc.binary_length(distinct).to_numpy().astype(np.int64)
+            text = np.frombuffer(b"".join(distinct.to_pylist()), np.uint8)
+            earlier = earlier_windows(text, np.cumsum(sizes) - sizes, sizes, first, width)
+            gone = np.where(owner > first[which], gone, earlier[which])
+        found = gone != 0
+        return pa.table({"owner": owner[found], "print": prints[found], "at": at[found], "gone": gone[found]})
+
+    packed = shared.mapInArrow(cut, "bucket long, owner binary, print binary, at binary, windows binary, fragment binary")
+    return packed.groupBy("bucket").applyInArrow(judge, "owner long, print int, at long, gone long")
 
 
 def remove_repeated_bytes(documents: DataFrame, width: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -1,4 +1,4 @@
-"""Suffix sorting by a difference cover of three, after Kärkkäinen and Sanders."""
+"""Suffix sorting: of whole strings, by a difference cover of three after Kärkkäinen and Sanders, and of chosen suffixes up to a depth."""
 
 from __future__ import annotations
 
@@ -55,3 +55,26 @@ def suffix_order(letters: np.ndarray) -> np.ndarray:
         names = sorted_names(*keys)[1]
         before += np.searchsorted(names[:len(others)], names[len(others):])
     return np.insert(sampled, before, rest)
+
+
+def prefix_order(text: np.ndarray, at: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the suffixes that start at the given bytes, by their first `depth` bytes, and which differ there from the one before."""
+    padded = np.append(text, np.zeros(8, np.uint8))
+    words = np.ndarray(len(text) + 1, ">u8", padded, strides=(1,))
+    order, new = np.arange(len(at)), np.arange(len(at)) == 0
+    for done in range(0, depth, 8):
+        # Only suffixes that agree so far are sorted on, by eight more bytes.
+        tied = np.flatnonzero(~new | ~np.append(new[1:], True)[:len(new)])
+        if not len(tied):
+            break
+        word = words[at[order[tied]] + done].astype(np.uint64) >> np.uint64(8 * max(done + 8 - depth, 0))
+        group = np.cumsum(new[tied])
+        by_word = np.argsort(word)
+        ranked = word[by_word]
+        rank = np.empty(len(tied), np.int64)
+        rank[by_word] = np.cumsum(np.append(False, ranked[1:] != ranked[:-1]))
+        key = group * len(tied) + rank
+        sort = np.argsort(key)
+        order[tied], key = order[tied][sort], key[sort]
+        new[tied] = np.append(True, key[1:] != key[:-1])
+    return order, new

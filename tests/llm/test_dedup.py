@@ -103,6 +103,17 @@ def test_suffix_order_equals_sorting():
             assert suffixes.suffix_order(letters).tolist() == sorted(range(n), key=lambda i: letters[i:].tolist())
 
 
+def test_chosen_suffixes_are_sorted_up_to_a_depth():
+    rng = np.random.default_rng(5)
+    for letters, depth in ((2, 3), (2, 8), (2, 20), (1, 50), (200, 9)):
+        text = rng.integers(0, letters, 400).astype(np.uint8)
+        at = rng.permutation(400 - depth)[:150]
+        order, new = suffixes.prefix_order(text, at, depth)
+        found = [text[i:i + depth].tobytes() for i in at[order]]
+        assert found == sorted(found) and sorted(order) == list(range(150))
+        assert new.tolist() == [True, *(a != b for a, b in zip(found, found[1:]))]
+
+
 def test_lines_equal_brute_force(documents, texts):
     seen, want = set(), {}
     for i in sorted(texts):
