@@ -72,7 +72,7 @@ def packed_rows(buckets: np.ndarray, ids: np.ndarray, hashes: np.ndarray) -> Ite
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    bucket, *blobs = zip(*rows)
+    bucket, *blobs = zip(*rows) if rows else [()] * 4
     return pa.RecordBatch.from_arrays([pa.array(bucket, pa.int64()), *(pa.array(x, pa.binary()) for x in blobs)],
                                       names=["bucket", "ids", "counts", "hashes"])
 
@@ -134,22 +134,37 @@ def repeated_windows(documents: DataFrame, width: int, windows: Callable = word_
                 ids, hashes = np.append(ids, ids[first]), np.append(hashes, hashes[first])
             yield _batch(list(packed_rows(buckets, ids, hashes.astype(kind))))
 
-    def count(table: pa.Table) -> pa.Table:
+    def unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         joined = [np.frombuffer(b"".join(table.column(c).to_pylist()), kind) for c, kind in (("ids", np.int64), ("counts", np.int32), ("hashes", kind))]
-        ids, hashes = np.repeat(joined[0], joined[1]), joined[2]
+        return np.repeat(joined[0], joined[1]), joined[2]
+
+    def repeated(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        ids, hashes = unpacked(table)
         if table.column("bucket")[0].as_py() >= 0:
             at, found = split_repeats(ids, hashes)
             ids, hashes = ids[at], hashes[at]
             if with_first:
                 found[:-1] |= found[1:]
             ids, hashes = ids[found], hashes[found]
+        return ids, hashes
+
+    def by_document(ids: np.ndarray, hashes: np.ndarray) -> pa.Table:
         order = np.argsort(ids, kind="stable")
         ids, hashes = ids[order], hashes[order]
         cuts = [*np.flatnonzero(np.append(True, ids[1:] != ids[:-1])[:len(ids)]), len(ids)]
         return pa.table({"doc_id": pa.array(ids[cuts[:-1]], pa.int64()),
                          "hashes": pa.array([hashes[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
 
-    return documents.mapInArrow(spread, _PACKED).groupBy("bucket").applyInArrow(count, "doc_id long, hashes binary")
+    def packed(table: pa.Table) -> pa.Table:
+        ids, hashes = repeated(table)
+        return pa.Table.from_batches([_batch(list(packed_rows(ids % n_buckets, ids, hashes)) if len(ids) else [])])
+
+    buckets, result = documents.mapInArrow(spread, _PACKED).groupBy("bucket"), "doc_id long, hashes binary"
+    if deal_by:
+        return buckets.applyInArrow(lambda table: by_document(*repeated(table)), result)
+    # Dealt by hash, a document's windows are in all buckets. A row for each document and
+    # bucket would be far more rows than documents, so they come together in blocks.
+    return buckets.applyInArrow(packed, _PACKED).groupBy("bucket").applyInArrow(lambda table: by_document(*unpacked(table)), result)
 
 
 def with_repeats(documents: DataFrame, repeats: DataFrame) -> DataFrame:

@@ -103,6 +103,13 @@ def test_suffix_order_equals_sorting():
             assert suffixes.suffix_order(letters).tolist() == sorted(range(n), key=lambda i: letters[i:].tolist())
 
 
+def test_repeated_windows_come_back_in_one_row_a_document(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "BUCKET_WINDOWS", 50)
+    text = " ".join(f"word{i}" for i in range(300))
+    found = substring_dedup.repeated_windows(spark.createDataFrame([(i, text) for i in range(4)], "doc_id long, text string"), 5)
+    assert sorted((row.doc_id, len(row.hashes) // 8) for row in found.collect()) == [(1, 296), (2, 296), (3, 296)]
+
+
 def test_chosen_suffixes_are_sorted_up_to_a_depth():
     rng = np.random.default_rng(5)
     for letters, depth in ((2, 3), (2, 8), (2, 20), (1, 50), (200, 9)):
