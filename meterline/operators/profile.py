@@ -167,17 +167,33 @@ def gap_distribution(df: DataFrame, k: int = 10) -> DataFrame:
 
 # Duplicates ------------------------------------------------------------------
 
-def _suspects(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Rows whose 128-bit fingerprint over ``cols`` occurs more than once, and hardly any others.
+def _marked(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """``cols`` with a 128-bit fingerprint over them, and the fingerprints that occur more than once.
 
-    The first shuffle carries a fingerprint and a count instead of whole rows. The
+    The shuffle carries a fingerprint and a count instead of whole rows. The
     repeated fingerprints are written, so that Spark knows their size when it
     decides whether to broadcast them.
     """
-    spark = df.sparkSession
     marked = df.select(*cols, F.xxhash64(*cols).alias("__a"), F.xxhash64(F.lit(1), *cols).alias("__b"))
     repeated = marked.groupBy("__a", "__b").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    return marked.join(write_version(repeated, new_version_path(work_root(spark), "profile", "repeated_rows")), ["__a", "__b"], "left_semi")
+    return marked, write_version(repeated, new_version_path(work_root(df.sparkSession), "profile", "repeated_rows"))
+
+
+def _suspects(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows whose fingerprint over ``cols`` occurs more than once, and hardly any others."""
+    marked, repeated = _marked(df, cols)
+    return marked.join(repeated, ["__a", "__b"], "left_semi")
+
+
+def without_repeats(df: DataFrame, cols: Sequence[str] = tuple(SOURCE_COLUMNS)) -> DataFrame:
+    """Each combination of ``cols`` once (NULLs equal).
+
+    Gives the rows of ``select(*cols).distinct()``, which holds whole rows in memory
+    and shuffles them all. Here only rows that repeat are grouped by their values.
+    """
+    marked, repeated = _marked(df, cols)
+    single, copies = (marked.join(repeated, ["__a", "__b"], how).select(*cols) for how in ("left_anti", "left_semi"))
+    return single.unionByName(copies.distinct())
 
 
 def duplicate_groups(df: DataFrame, cols: Sequence[str] = tuple(SOURCE_COLUMNS)) -> DataFrame:

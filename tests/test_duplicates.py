@@ -30,3 +30,25 @@ def test_only_fingerprints_are_shuffled_before_the_confirmation(spark, odd):
     from meterline.jobs.profile import duplicate_groups
     plan = duplicate_groups(spark, odd)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_each_row_once(spark, monkeypatch):
+    rows = [(1, None, "x"), (1, None, "x"), (None, 1, "x"), (None, 1, "y"), (2, 2, None), (2, 2, None), (2, 2, None), (None, None, None)]
+    table = spark.createDataFrame(rows, "a long, b long, c string")
+
+    def found():
+        return sorted(map(repr, map(tuple, profile.without_repeats(table, ["a", "b", "c"]).collect())))
+
+    want = sorted(map(repr, set(rows)))
+    assert found() == want
+    monkeypatch.setattr(profile.F, "xxhash64", lambda *_: F.lit(5).cast("long"))  # all fingerprints alike
+    assert found() == want
+
+
+def test_only_repeated_rows_are_grouped_by_value(spark):
+    table = spark.range(1000).select((F.col("id") % 990).alias("a"), F.lit("text").alias("b"))
+    once = profile.without_repeats(table, ["a", "b"])
+    assert once.count() == 990
+    plan = once._jdf.queryExecution().optimizedPlan().toString()
+    # The values are grouped in one branch only, above the join that picks the repeated rows.
+    assert plan.count("Aggregate") == 1 and "LeftSemi" in plan[plan.index("Aggregate"):] and "LeftAnti" in plan[:plan.index("Aggregate")]
